@@ -48,3 +48,32 @@ def write_table(df: DataFrame, path: str, *, mode: str = "overwrite", partition_
 def unique_name(prefix: str) -> str:
     """A fresh name for scratch output of one run."""
     return f"{prefix}-{os.getpid()}-{uuid.uuid4().hex[:12]}"
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``loanlens`` importable in Python workers (once per application).
+
+    Operators that run Python inside tasks (``mapInPandas``, ``applyInPandas``) call this.
+    When the package is already installed on the executors it is harmless.
+    """
+    import tempfile
+    import zipfile
+
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    fd, zpath = tempfile.mkstemp(prefix="loanlens-", suffix=".zip")
+    os.close(fd)
+    with zipfile.ZipFile(zpath, "w", zipfile.ZIP_DEFLATED) as zf:
+        for root, _dirs, files in os.walk(pkg_dir):
+            for name in files:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    full = os.path.join(root, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    sc.addPyFile(zpath)
+    _SHIPPED.add(app)
