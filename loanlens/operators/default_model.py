@@ -50,33 +50,41 @@ def _unit(h: Column) -> Column:
 
 _NEIGHBOUR_SCHEMA = T.StructType(
     [T.StructField(c, T.DoubleType()) for c in _KEY]
-    + [T.StructField("d2", T.DoubleType()), T.StructField("nb", T.ArrayType(T.DoubleType())), T.StructField("mult", T.LongType())]
+    + [T.StructField("d2", T.DoubleType())]
+    + [T.StructField(f"nb_{c}", T.DoubleType()) for c in _KEY]
+    + [T.StructField("mult", T.LongType())]
 )
 
 
 def _block_search(block: np.ndarray, counts: np.ndarray, k: int):
     """Per query chunk: the ``k`` nearest block points (with multiplicity) of each query."""
+    names = _NEIGHBOUR_SCHEMA.fieldNames()
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        step = max(1, 4_000_000 // max(len(block), 1))
+        step = max(1, 2_000_000 // max(len(block), 1))
+        take = min(k, block.shape[0])
         for batch in batches:
             q = batch[_KEY].to_numpy(float)
-            q_count = batch["n"].to_numpy()
             for lo in range(0, len(q), step):
                 qc = q[lo : lo + step]
-                d2 = ((qc[:, None, :] - block[None, :, :]) ** 2).sum(axis=2)
-                same = np.all(qc[:, None, :] == block[None, :, :], axis=2)
+                d2 = np.zeros((qc.shape[0], block.shape[0]))
+                same = np.ones_like(d2, dtype=bool)
+                for f in range(qc.shape[1]):
+                    diff = qc[:, f][:, None] - block[:, f][None, :]
+                    d2 += diff * diff
+                    same &= diff == 0
                 mult = np.where(same, counts[None, :] - 1, counts[None, :])
                 d2 = np.where(mult > 0, d2, np.inf)
-                take = min(k, block.shape[0])
                 idx = np.argpartition(d2, take - 1, axis=1)[:, :take]
-                rows = []
-                for i in range(qc.shape[0]):
-                    for j in idx[i]:
-                        if np.isfinite(d2[i, j]):
-                            rows.append((*qc[i], float(d2[i, j]), block[j].tolist(), int(mult[i, j])))
-                if rows:
-                    yield pd.DataFrame(rows, columns=_NEIGHBOUR_SCHEMA.fieldNames())
+                sel_d2 = np.take_along_axis(d2, idx, axis=1).ravel()
+                sel_mult = np.take_along_axis(mult, idx, axis=1).ravel()
+                qi = np.repeat(np.arange(qc.shape[0]), take)
+                ok = np.isfinite(sel_d2)
+                qi, bi = qi[ok], idx.ravel()[ok]
+                cols = [qc[qi, f] for f in range(qc.shape[1])] + [sel_d2[ok]]
+                cols += [block[bi, f] for f in range(block.shape[1])] + [sel_mult[ok].astype("int64")]
+                if len(qi):
+                    yield pd.DataFrame(dict(zip(names, cols)))
 
     return search
 
@@ -93,6 +101,7 @@ def nearest_neighbours(vectors: DataFrame, *, k: int = 5, block_rows: int = 500_
     """
     spark = vectors.sparkSession
     ship_package(spark)
+    vectors = vectors.select(*_KEY, "n").persist()
     total = vectors.count()
     n_blocks = max(1, math.ceil(total / block_rows))
     keyed = vectors.withColumn("_blk", F.pmod(F.xxhash64(*_KEY), F.lit(n_blocks)))
@@ -102,22 +111,29 @@ def nearest_neighbours(vectors: DataFrame, *, k: int = 5, block_rows: int = 500_
         if cand.empty:
             continue
         fn = _block_search(cand[_KEY].to_numpy(float), cand["n"].to_numpy(), k)
-        parts.append(vectors.select(*_KEY, "n").mapInPandas(fn, _NEIGHBOUR_SCHEMA))
+        parts.append(vectors.mapInPandas(fn, _NEIGHBOUR_SCHEMA))
+    slot = F.struct(*[F.col(f"nb_{c}").alias(c) for c in _KEY])
     if not parts:
-        return vectors.select(*_KEY, F.array().cast("array<array<double>>").alias("slots"))
+        empty = F.array().cast(T.ArrayType(slot_type()))
+        return vectors.select(*_KEY, empty.alias("slots"))
     found = parts[0]
     for p in parts[1:]:
         found = found.unionByName(p)
     # At most k candidates per block and query: the window below is bounded by k * blocks.
-    w = Window.partitionBy(*_KEY).orderBy("d2", F.col("nb")[0], F.col("nb")[1], F.col("nb")[2])
+    w = Window.partitionBy(*_KEY).orderBy("d2", *[f"nb_{c}" for c in _KEY])
     ranked = found.withColumn("_before", F.coalesce(F.sum("mult").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
     kept = ranked.filter(F.col("_before") < k).withColumn(
         "_take", F.least(F.col("mult"), F.lit(k) - F.col("_before")).cast("int")
     )
-    expanded = kept.select(*_KEY, "d2", "nb", F.explode(F.array_repeat(F.col("nb"), F.col("_take"))).alias("slot"))
-    return expanded.groupBy(*_KEY).agg(
+    expanded = kept.select(*_KEY, "d2", F.explode(F.array_repeat(slot, F.col("_take"))).alias("slot"))
+    out = expanded.groupBy(*_KEY).agg(
         F.transform(F.array_sort(F.collect_list(F.struct("d2", "slot"))), lambda s: s["slot"]).alias("slots")
     )
+    return out
+
+
+def slot_type() -> T.StructType:
+    return T.StructType([T.StructField(c, T.DoubleType()) for c in _KEY])
 
 
 def row_key(*cols: str) -> Column:
@@ -156,15 +172,15 @@ def smote(rows: DataFrame, *, label: str = "in_default", k: int = 5, seed: int =
     seq = with_slots.select("*", F.explode(F.sequence(F.lit(1), F.col("_count"))).alias("_j"))
     h_pick = F.xxhash64(F.lit(seed), F.lit("pick"), F.col("_key"), F.col("_j"))
     h_gap = F.xxhash64(F.lit(seed), F.lit("gap"), F.col("_key"), F.col("_j"))
-    n_slots = F.size(F.coalesce(F.col("slots"), F.array().cast("array<array<double>>")))
-    pick = F.when(n_slots > 0, F.col("slots")[F.pmod(h_pick, n_slots)])
+    n_slots = F.coalesce(F.size(F.col("slots")), F.lit(0))
+    pick = F.when(n_slots > 0, F.col("slots")[F.pmod(h_pick, n_slots).cast("int")])
     u = _unit(h_gap)
     synth = seq.select(
         F.lit(None).cast("string").alias("loan_id"),
         F.lit(None).cast("string").alias("report_date_local"),
         *[
-            (F.col(c) + u * (F.coalesce(pick[i], F.col(c)) - F.col(c))).alias(c)
-            for i, c in enumerate(_KEY)
+            (F.col(c) + u * (F.coalesce(pick[c], F.col(c)) - F.col(c))).alias(c)
+            for c in _KEY
         ],
         F.col(label),
         F.lit(True).alias("is_synthetic"),

@@ -65,18 +65,26 @@ def default_model_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def _written_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return write_table(_model_rows(spark, tables_dir), table_path(spark, "default_model_rows"))
+
+
 def smote_oversample(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return dm.smote(_model_rows(spark, tables_dir))
+    return dm.smote(_written_rows(spark, tables_dir))
 
 
 def default_train_test_split(spark: SparkSession, tables_dir: str) -> DataFrame:
-    split = dm.stratified_split(dm.smote(_model_rows(spark, tables_dir)))
+    split = dm.stratified_split(dm.smote(_written_rows(spark, tables_dir)))
     return split.select("z_balance", "z_duration", "country_Netherlands", "in_default", "is_synthetic", "split")
 
 
 def _fitted(spark: SparkSession, tables_dir: str) -> tuple[LogisticRegressionModel, DataFrame]:
-    """Fits the model, saves it under the output folder, and returns it with the split rows."""
-    split = dm.stratified_split(dm.smote(_model_rows(spark, tables_dir)))
+    """Fits the model, saves it under the output folder, and returns it with the split rows.
+
+    The model rows are written once and read back, so the several passes of SMOTE and the
+    split read a table instead of recomputing the features.
+    """
+    split = dm.stratified_split(dm.smote(_written_rows(spark, tables_dir)))
     split = write_table(split, table_path(spark, "default_split"))
     model = dm.fit_default_model(split.filter(F.col("split") == "train"))
     model.write().overwrite().save(table_path(spark, "default_model"))
