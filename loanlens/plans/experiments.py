@@ -12,8 +12,7 @@ from loanlens.sources.tables import read_snapshots
 
 def ab_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Writes the row-level assignment table and returns it."""
-    split = experiments.ab_split(read_snapshots(spark, tables_dir))
-    return write_table(split, table_path(spark, "ab_split"))
+    return write_table(_split(spark, tables_dir), table_path(spark, "ab_split"))
 
 
 def borrower_ab_split(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -25,24 +24,28 @@ def borrower_ab_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     return write_table(experiments.borrower_ab_split(units), table_path(spark, "borrower_ab_split"))
 
 
+def _split(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return experiments.ab_split(read_snapshots(spark, tables_dir))
+
+
 def ab_balance_check(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return experiments.ab_balance_check(ab_split(spark, tables_dir))
+    return experiments.ab_balance_check(_split(spark, tables_dir))
 
 
 def ab_debt_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return experiments.ab_debt_gap(ab_split(spark, tables_dir))
+    return experiments.ab_debt_gap(_split(spark, tables_dir))
 
 
 def ab_country_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return experiments.ab_country_shares(ab_split(spark, tables_dir))
+    return experiments.ab_country_shares(_split(spark, tables_dir))
 
 
 def ab_country_pivot(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return experiments.ab_country_pivot(ab_split(spark, tables_dir))
+    return experiments.ab_country_pivot(_split(spark, tables_dir))
 
 
 def ab_balance_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return experiments.ab_balance_summary(ab_split(spark, tables_dir))
+    return experiments.ab_balance_summary(_split(spark, tables_dir))
 
 
 # Reference SQL (DuckDB) restating each job; tests compare the jobs with these.

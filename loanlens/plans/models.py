@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from loanlens.operators import default_model as dm
 from loanlens.operators import risk, segmentation
 from loanlens.plans import sqlparts as S
-from loanlens.session import table_path, write_table
+from loanlens.session import table_path, unique_name, write_table
 from loanlens.sources.tables import read_snapshots
 
 _RAW_FEATURES = ["loan_id", "report_date_local", "outstanding_balance", "loan_duration", "delayed_days"]
@@ -66,7 +66,8 @@ def default_model_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _written_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return write_table(_model_rows(spark, tables_dir), table_path(spark, "default_model_rows"))
+    """Model rows written once per run (a fresh folder), so later passes read a table."""
+    return write_table(_model_rows(spark, tables_dir), table_path(spark, unique_name("default_model_rows")))
 
 
 def smote_oversample(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -85,7 +86,7 @@ def _fitted(spark: SparkSession, tables_dir: str) -> tuple[LogisticRegressionMod
     split read a table instead of recomputing the features.
     """
     split = dm.stratified_split(dm.smote(_written_rows(spark, tables_dir)))
-    split = write_table(split, table_path(spark, "default_split"))
+    split = write_table(split, table_path(spark, unique_name("default_split")))
     model = dm.fit_default_model(split.filter(F.col("split") == "train"))
     model.write().overwrite().save(table_path(spark, "default_model"))
     return model, split
