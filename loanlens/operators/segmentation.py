@@ -19,8 +19,11 @@ SEGMENT_FEATURES = {"z_balance": "outstanding_balance", "z_duration": "loan_dura
 _DEC = "decimal(38,6)"
 
 
-def _finite(c: str) -> Column:
-    x = F.col(c).cast("double")
+def _finite(df: DataFrame, c: str) -> Column:
+    """Non-null, and for floating columns also not NaN or infinite (integers are always finite)."""
+    if df.schema[c].dataType.typeName() not in ("double", "float"):
+        return F.col(c).isNotNull()
+    x = F.col(c)
     return x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf"))
 
 
@@ -50,7 +53,9 @@ def standardize(df: DataFrame, features: dict[str, str]) -> DataFrame:
 
 def feature_rows(flags: DataFrame) -> DataFrame:
     """Rows with finite balance, term and delay, standardised (all flag columns kept)."""
-    usable = flags.filter(_finite("outstanding_balance") & _finite("loan_duration") & _finite("delayed_days"))
+    usable = flags.filter(
+        _finite(flags, "outstanding_balance") & _finite(flags, "loan_duration") & _finite(flags, "delayed_days")
+    )
     return standardize(usable, SEGMENT_FEATURES)
 
 
