@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from loanlens.operators.ranking import broadcast_if_small, rank_within
+from loanlens.operators.ranking import broadcast_if_small, rank_within, running_sums
 from loanlens.operators.segmentation import standardize
 from loanlens.session import ship_package
 
@@ -285,14 +285,13 @@ def classification_report(pred: DataFrame, *, label: str = "in_default", predict
 def roc_auc(pred: DataFrame, *, label: str = "in_default", score_col: str = "probability") -> DataFrame:
     """Exact area under the ROC curve: share of (positive, negative) pairs ranked correctly, ties half.
 
-    Rows collapse to one per distinct score first, so the ordered window runs over distinct
-    scores only.
+    Rows collapse to one per distinct score first; the negatives below each score are a
+    running total over the range-partitioned distinct scores, so no task sees them all.
     """
     per = pred.groupBy(score_col).agg(
         F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) == 0).alias("neg")
     )
-    w = Window.orderBy(score_col).rowsBetween(Window.unboundedPreceding, -1)
-    cum = per.withColumn("neg_below", F.coalesce(F.sum("neg").over(w), F.lit(0)))
+    cum = running_sums(per, [], [F.col(score_col).asc()], ["neg"]).withColumnRenamed("_before_neg", "neg_below")
     agg = cum.agg(
         F.sum(F.col("pos") * (F.col("neg_below") + 0.5 * F.col("neg"))).alias("_wins"),
         F.sum("pos").alias("_p"),

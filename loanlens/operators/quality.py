@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from loanlens.functions import exact_sum, parse_date_text
+from loanlens.operators.ranking import exact_percentiles
 from loanlens.schema import NUMERIC_COLUMNS, SNAPSHOT_COLUMNS
 
 
@@ -83,33 +84,34 @@ def numeric_summary(df: DataFrame, columns: list[str] | None = None, *, keys: tu
     """Count, mean, sample std, min, interpolated quartiles and max of each numeric column.
 
     Columns are stacked into (``column_name``, value) so one aggregation covers all of them.
-    ``percentile`` keeps one counter per distinct value, not per row, so its buffer is
-    bounded by the number of distinct values. With ``keys`` the summary is per key.
+    Quartiles are exact and computed by :func:`exact_percentiles`, which spreads each column
+    over all range partitions instead of merging one buffer per column in a single task.
+    With ``keys`` the summary is per key.
     """
     columns = columns or NUMERIC_COLUMNS
     pairs = ", ".join(f"'{c}', CAST(`{c}` AS DOUBLE)" for c in columns)
     long = df.selectExpr(*keys, f"stack({len(columns)}, {pairs}) AS (column_name, value)").filter(
         F.col("value").isNotNull()
     )
-    q = F.percentile("value", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
-    out = long.groupBy(*keys, "column_name").agg(
+    group = [*keys, "column_name"]
+    out = long.groupBy(*group).agg(
         F.count(F.lit(1)).alias("n"),
         (exact_sum("value") / F.count(F.lit(1))).alias("mean"),
         F.stddev_samp("value").alias("std"),
         F.min("value").alias("min"),
-        q.alias("_q"),
         F.max("value").alias("max"),
     )
-    return out.select(
+    quart = exact_percentiles(long, group, "value", [0.25, 0.5, 0.75])
+    return out.join(quart, group, "left").select(
         *keys,
         "column_name",
         "n",
         "mean",
         "std",
         "min",
-        F.col("_q")[0].alias("p25"),
-        F.col("_q")[1].alias("p50"),
-        F.col("_q")[2].alias("p75"),
+        F.col("_p0").alias("p25"),
+        F.col("_p1").alias("p50"),
+        F.col("_p2").alias("p75"),
         "max",
     )
 

@@ -13,6 +13,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loanlens.operators.ranking import exact_percentiles
 from loanlens.operators.risk import modal_value
 
 SEGMENT_FEATURES = {"z_balance": "outstanding_balance", "z_duration": "loan_duration", "z_delay": "delayed_days"}
@@ -120,22 +121,27 @@ def kmeans_clusters(rows: DataFrame, *, k: int = 4, starts: int = 10, seed: int
 
 
 def cluster_profile(assigned: DataFrame, *, delay_days: int = 10) -> DataFrame:
-    """Per cluster: means and medians of balance, term and delay, delay rate, row count, main country."""
-    def med(c: str) -> Column:
-        return F.percentile(F.col(c).cast("double"), 0.5)
+    """Per cluster: means and medians of balance, term and delay, delay rate, row count, main country.
 
+    Medians are exact; with four clusters a single segment can hold most rows, so they are
+    computed by :func:`exact_percentiles` over all range partitions, not in one task per cluster.
+    """
     stats = assigned.groupBy("cluster").agg(
         F.avg(F.col("outstanding_balance").cast(_DEC)).cast("double").alias("avg_balance"),
-        med("outstanding_balance").alias("median_balance"),
         F.avg(F.col("loan_duration").cast("double")).alias("avg_duration"),
-        med("loan_duration").alias("median_duration"),
         F.avg(F.col("delayed_days").cast("double")).alias("avg_delayed_days"),
-        med("delayed_days").alias("median_delayed_days"),
         F.avg((F.col("delayed_days") > delay_days).cast("int")).alias("delay_rate"),
         F.count("loan_id").alias("loan_count"),
     )
+    for c, name in (("outstanding_balance", "median_balance"), ("loan_duration", "median_duration"),
+                    ("delayed_days", "median_delayed_days")):
+        med = exact_percentiles(assigned, ["cluster"], c, [0.5]).select("cluster", F.col("_p0").alias(name))
+        stats = stats.join(med, "cluster", "left")
     top = modal_value(assigned, ["cluster"], "country").select("cluster", F.col("country").alias("top_country"))
-    return stats.join(top, "cluster", "left")
+    return stats.join(top, "cluster", "left").select(
+        "cluster", "avg_balance", "median_balance", "avg_duration", "median_duration", "avg_delayed_days",
+        "median_delayed_days", "delay_rate", "loan_count", "top_country",
+    )
 
 
 def cluster_delay_interval(assigned: DataFrame, *, delay_days: int = 10, z: float = 1.96) -> DataFrame:
