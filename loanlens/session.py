@@ -77,3 +77,18 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
     sc.addPyFile(zpath)
     _SHIPPED.add(app)
+
+
+def sql_over_frames(query: str, **frames: DataFrame) -> DataFrame:
+    """Run Spark SQL (CTEs, subqueries, windows) with each keyword frame visible under its name.
+
+    The frames are registered as session temporary views, and the query is analysed right
+    away, so replacing a view later does not change the returned DataFrame. Catalyst sees
+    the whole plan, so filters and column selection still reach the underlying scans.
+    """
+    if not frames:
+        raise ValueError("give at least one named frame")
+    spark = next(iter(frames.values())).sparkSession
+    for name, df in frames.items():
+        df.createOrReplaceTempView(name)
+    return spark.sql(query)

@@ -108,3 +108,21 @@ def test_archive_members_and_quarantine(spark):
     assert rows.count() == 2
     assert [r.archive_name for r in unreadable.collect()] == ["delivery_2025-12-25_p000_retry.zip"]
     assert sorted((r.line_no, r.reason) for r in bad.collect()) == [(4, "bad_number"), (5, "bad_number")]
+
+
+def test_sql_over_frames_runs_ctes_windows_and_subqueries(spark):
+    from loanlens.session import sql_over_frames
+
+    loans = spark.createDataFrame([("b1", 10.0), ("b1", 30.0), ("b2", 5.0), ("b3", None)], "borrower_id string, bal double")
+    names = spark.createDataFrame([("b1", "Ann"), ("b2", "Bo")], "borrower_id string, name string")
+    out = sql_over_frames(
+        """
+        WITH t AS (SELECT borrower_id, sum(bal) AS total FROM loans GROUP BY borrower_id)
+        SELECT n.name, t.total, rank() OVER (ORDER BY t.total DESC) AS rk
+        FROM t JOIN names n USING (borrower_id)
+        WHERE t.total > (SELECT min(bal) FROM loans)
+        """,
+        loans=loans,
+        names=names,
+    )
+    assert [tuple(r) for r in out.orderBy("rk").collect()] == [("Ann", 40.0, 1)]
