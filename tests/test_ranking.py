@@ -59,3 +59,12 @@ def test_exact_percentiles_match_spark_percentile_without_keys(spark):
     got = exact_percentiles(df, [], "v", [0.1, 0.5, 0.9]).collect()[0]
     want = df.agg(F.percentile("v", F.array(F.lit(0.1), F.lit(0.5), F.lit(0.9))).alias("p")).collect()[0].p
     assert [got._p0, got._p1, got._p2] == pytest.approx(want, abs=1e-12)
+
+
+def test_exact_percentiles_keep_a_null_group(spark):
+    rng = random.Random(9)
+    rows = [(None, float(rng.randint(0, 9))) for _ in range(500)] + [("k", 1.0), ("k", 3.0)]
+    df = spark.createDataFrame(rows, "g string, v double").repartition(5)
+    got = {r.g: r._p0 for r in exact_percentiles(df, ["g"], "v", [0.5]).collect()}
+    assert got["k"] == 2.0
+    assert got[None] == pytest.approx(float(np.quantile([v for g, v in rows if g is None], 0.5)))
