@@ -7,8 +7,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanlens.llm import piece_codec, simhash, source_mixing, vector_dedup, vector_search, warc
-from loanlens.llm.common import read
+from loanlens.llm import (
+    language_id, license_scan, personal_data, piece_codec, simhash, source_mixing, toxicity, vector_dedup, vector_search, warc,
+)
+from loanlens.llm.common import in_fold, read
 
 
 def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -49,3 +51,33 @@ def duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of each document a mix of all sources by weights 1, 2, 3 takes, three passes at most."""
     return source_mixing.mix_sources(read(spark, tables_dir, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's toxicity. The labels of a third of the ids, marked ``held_out``, are kept for tests."""
+    docs, held_out = read(spark, tables_dir, "documents"), in_fold("doc_id", 3, 1)
+    model = toxicity.train(docs, read(spark, tables_dir, "labels").filter(~held_out))
+    scored = docs.select("doc_id", held_out.alias("held_out"), toxicity.toxicity(model, "text").alias("score"))
+    return scored.select("*", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's language. A fifth of the ids, marked ``held_out``, are kept for tests."""
+    docs, held_out = read(spark, tables_dir, "documents"), in_fold("doc_id", 5, 0)
+    model = language_id.train(docs.filter(~held_out))
+    found = docs.select("doc_id", held_out.alias("held_out"), language_id.predict(model, "text").alias("found"))
+    return found.select("doc_id", "held_out", "found.lang_pred", "found.score")
+
+
+def found_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The personal data in each document: counts by kind, a digest of the pattern spans, and all spans."""
+    docs = read(spark, tables_dir, "documents")
+    weights = personal_data.train(docs)
+    found = docs.select("doc_id", personal_data.personal_data(weights, "text").alias("found"))
+    counts = [f"found.n_{kind}" for kind in personal_data.KINDS]
+    return found.select("doc_id", *counts, F.sha2(F.col("found.base").cast("binary"), 256).alias("base_sha256"), "found.spans")
+
+
+def license_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The licences that each document names or quotes, and where."""
+    return license_scan.scan_licenses(read(spark, tables_dir, "documents"))

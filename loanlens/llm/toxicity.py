@@ -53,7 +53,7 @@ def term_odds(sample: DataFrame, *, min_share: float = 0.01, min_odds: float = 4
     )
     total = counts.filter("term = ''").first() or {"bad": 0, "good": 0}
     odds = (F.col("bad") + 0.5) / (total["bad"] + 1) / ((F.col("good") + 0.5) / (total["good"] + 1))
-    picked = counts.filter("term != ''").withColumn("odds", odds).filter((F.col("bad") >= max(5, min_share * total["bad"])) & (F.col("odds") >= min_odds))
+    picked = counts.filter("term != ''").withColumn("odds", odds).filter((F.col("bad") >= max(3, min_share * total["bad"])) & (F.col("odds") >= min_odds))
     return picked.orderBy(F.desc("odds"), "term").limit(most).toPandas()
 
 
