@@ -12,6 +12,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from math import log
 
 import numpy as np
 import pandas as pd
@@ -32,10 +33,11 @@ def terms(text: str | None) -> set[str]:
     return words.union(*({f"{w[:n]}-" for w in words if len(w) > n} for n in STEMS))
 
 
-def term_odds(sample: DataFrame, *, min_share: float = 0.01, min_odds: float = 4.0, most: int = 4000) -> pd.DataFrame:
+def term_odds(sample: DataFrame, *, min_evidence: float = 1.0, min_odds: float = 4.0, most: int = 4000) -> pd.DataFrame:
     """The at most ``most`` terms that toxic texts of ``sample`` (text, toxic) hold far more often than others.
 
-    A term must be in ``min_share`` of the toxic texts, so that the words of a few copied texts don't count.
+    Its log-likelihood ratio against an equal share of both kinds must exceed the logarithm of the
+    number of texts by ``min_evidence``: more texts bring more rare terms that only look toxic by chance.
     """
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -53,7 +55,12 @@ def term_odds(sample: DataFrame, *, min_share: float = 0.01, min_odds: float = 4
     )
     total = counts.filter("term = ''").first() or {"bad": 0, "good": 0}
     odds = (F.col("bad") + 0.5) / (total["bad"] + 1) / ((F.col("good") + 0.5) / (total["good"] + 1))
-    picked = counts.filter("term != ''").withColumn("odds", odds).filter((F.col("bad") >= max(3, min_share * total["bad"])) & (F.col("odds") >= min_odds))
+    toxic_share = (total["bad"] + 0.5) / (total["bad"] + total["good"] + 1)
+    evidence = sum(
+        F.when(F.col(n) > 0, F.col(n) * F.log(F.col(n) / (F.col("bad") + F.col("good")) / share)).otherwise(0.0)
+        for n, share in (("bad", toxic_share), ("good", 1 - toxic_share))
+    )
+    picked = counts.filter("term != ''").withColumn("odds", odds).filter((evidence >= min_evidence + log(total["bad"] + total["good"] + 1)) & (F.col("odds") >= min_odds))
     return picked.orderBy(F.desc("odds"), "term").limit(most).toPandas()
 
 
@@ -99,7 +106,7 @@ def posteriors(patterns: np.ndarray, counts: np.ndarray, known: np.ndarray, roun
         left, right = joint.sum(-1, keepdims=True), joint.sum(-2, keepdims=True)
         total = weight.sum(axis=0)
         bound = ((joint * np.log(joint / (left * right))).sum(axis=(-1, -2)) * (total / total.sum())[:, None, None]).sum(axis=0)
-        log = np.tile(np.log((total + 1) / (total + 1).sum()), (len(bits), 1))
+        odds = np.tile(np.log((total + 1) / (total + 1).sum()), (len(bits), 1))
         inside, parent = [0], {}
         while len(inside) < VOTERS:
             out = [i for i in range(VOTERS) if i not in inside]
@@ -107,11 +114,11 @@ def posteriors(patterns: np.ndarray, counts: np.ndarray, known: np.ndarray, roun
             parent[out[b]] = inside[a]
             inside.append(out[b])
         for y in (0, 1):
-            log[:, y] += np.log(left[y, 0, 0, :, 0])[bits[:, 0]]
+            odds[:, y] += np.log(left[y, 0, 0, :, 0])[bits[:, 0]]
             for child, of in parent.items():
                 given = joint[y, of, child] / left[y, of, child]
-                log[:, y] += np.log(given[bits[:, of], bits[:, child]])
-        share = np.exp(log - log.max(axis=1, keepdims=True))
+                odds[:, y] += np.log(given[bits[:, of], bits[:, child]])
+        share = np.exp(odds - odds.max(axis=1, keepdims=True))
         share /= share.sum(axis=1, keepdims=True)
     return share[:, 1]
 
@@ -180,10 +187,13 @@ def train(docs: DataFrame, labels: DataFrame, *, id_col: str = "doc_id", text_co
     def learn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found = [[number[t] for t in number.keys() & terms(text)] for text in batch["text"]]
-            yield pd.DataFrame({"found": found, "target": [toxic[votes(t, voters)] for t in batch["text"]]})
+            guess = [toxic[votes(t, voters)] for t in batch["text"]]
+            yield pd.DataFrame({"found": found, "target": batch["toxic"].astype(float).fillna(pd.Series(guess, index=batch.index))})
 
     some = rows.select("id").orderBy(F.xxhash64("id"), "id").limit(classifier_texts).distinct()
-    lessons = rows.join(F.broadcast(some), "id").select("text").mapInPandas(learn, "found array<int>, target double").toPandas()
+    # Where a document's label is known, that is its posterior.
+    some = some.join(truth, "id", "left")
+    lessons = rows.join(F.broadcast(some), "id").select("text", "toxic").mapInPandas(learn, "found array<int>, target double").toPandas()
     weights, bias = fit_linear([np.asarray(f, dtype=int) for f in lessons["found"]], lessons["target"].to_numpy(), len(names))
     return ToxicityModel({t: float(w) for t, w in zip(names, weights) if abs(w) > 1e-3}, float(bias))
 
