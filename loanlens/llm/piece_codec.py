@@ -23,8 +23,13 @@ from loanlens.session import ship_package
 
 #: A word with the spaces before it. No piece has a space after another character, so no best split crosses these.
 MARKED_WORD = re.compile(" *[^ ]+| +")
-TEXTS_AT_ONCE = 512
-REMEMBERED_WORDS = 500_000
+TEXTS_AT_ONCE = 1024
+REMEMBERED_WORDS = 250_000
+NOWHERE = (None, None, b"")
+
+
+def _number(piece: int) -> bytes:
+    return array("i", [piece]).tobytes()
 
 
 def _words(text: str) -> list[str]:
@@ -52,64 +57,69 @@ class Pieces:
             # Merge models store ranks, not log-probabilities. By Zipf's law, a piece's frequency is in proportion to 1 / rank.
             total = log(sum(1 / (n + 1) for n in range(len(self.scores))))
             self.scores = {t: (-log(1 - score) - total, i) for t, (score, i) in self.scores.items()}
-        self.bytes = {read.piece_to_id(f"<0x{b:02X}>"): b for b in range(256)}
-        self.byte_ids = {b: i for i, b in self.bytes.items()}
-        # Trie of the pieces: characters lead to nodes, and "" to the score and id of the piece that ends there.
+        # What each id stands for, in UTF-8.
+        self.raw = [t.encode() for t in self.texts]
+        self.byte_ids = {b: read.piece_to_id(f"<0x{b:02X}>") for b in range(256)}
+        for byte, i in self.byte_ids.items():
+            self.raw[i] = bytes([byte])
+        # Trie of the pieces. A node has the nodes that characters lead to, and the score and id of the piece that ends there.
         self.root: dict = {}
-        for text, piece in self.scores.items():
-            node = self.root
-            for char in text:
-                node = node.setdefault(char, {})
-            node[""] = piece
+        for text, (score, i) in self.scores.items():
+            nodes = self.root
+            for char in text[:-1]:
+                nodes = nodes.setdefault(char, [{}, None, b""])[0]
+            nodes.setdefault(text[-1], [{}, None, b""])[1:] = score, _number(i)
         self.unknown = min(s for s, _ in self.scores.values()) - 10
         self.known: dict[str, bytes] = {}
 
-    def split_words(self, words: set[str]) -> dict[str, tuple[int, ...]]:
-        """The ids of each word's best split."""
-        out, last = {}, ""
-        # For each length of prefix: its best score, the last piece of its best split, and the pieces begun but not ended.
-        best, back, begun = [0.0], [(0, 0)], [[]]
+    def split_words(self, words: set[str]) -> dict[str, bytes]:
+        """The ids of each word's best split, as 32-bit numbers."""
+        out, last, root, unknown = {}, "", self.root, self.unknown
+        # For each length of prefix: the score and ids of its best split, and the pieces begun but not ended.
+        best, split, begun = [0.0], [b""], [[]]
         for word in sorted(words):
-            shared = next((i for i, (a, b) in enumerate(zip(last, word)) if a != b), min(len(last), len(word)))
-            del best[shared + 1 :], back[shared + 1 :], begun[shared + 1 :]
-            for end, char in enumerate(word[shared:], shared):
-                top, step, going = float("-inf"), None, []
-                for start, node in [*begun[end], (end, self.root)]:
-                    if node := node.get(char):
-                        going.append((start, node))
-                        if (piece := node.get("")) and best[start] + piece[0] > top:
-                            top, step = best[start] + piece[0], (start, piece[1])
-                if char not in self.scores and best[end] + self.unknown > top:
-                    top, step = best[end] + self.unknown, (end, -1)
+            shared, most = 0, min(len(last), len(word))
+            while shared < most and last[shared] == word[shared]:
+                shared += 1
+            del best[shared + 1 :], split[shared + 1 :], begun[shared + 1 :]
+            for char in word[shared:]:
+                going, here, before = [], best[-1], split[-1]
+                nodes, score, ids = root.get(char, NOWHERE)
+                if nodes:
+                    going.append((here, before, nodes))
+                # A character that is no piece itself can still stand alone, as bytes.
+                top = here + (unknown if score is None else score)
+                ids = before + (self.as_bytes(char) if score is None else ids)
+                for base, start, nodes in begun[-1]:
+                    if node := nodes.get(char):
+                        nodes, score, piece = node
+                        if nodes:
+                            going.append((base, start, nodes))
+                        if score is not None and base + score > top:
+                            top, ids = base + score, start + piece
                 best.append(top)
-                back.append(step)
+                split.append(ids)
                 begun.append(going)
-            ids, end = [], len(word)
-            while end:
-                start, piece = back[end]
-                ids += [piece] if piece >= 0 else [self.byte_ids[b] for b in reversed(word[start:end].encode())]
-                end = start
-            out[word], last = tuple(reversed(ids)), word
+            out[word], last = split[-1], word
         return out
 
+    def as_bytes(self, char: str) -> bytes:
+        return b"".join(_number(self.byte_ids[b]) for b in char.encode())
+
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text, with the leading space that the vocabulary expects."""
         words = [_words(t) for t in texts]
-        if len(self.known) > REMEMBERED_WORDS:
-            self.known.clear()
         new = set(chain.from_iterable(words)) - self.known.keys()
-        for word, ids in self.split_words({" " + w for w in new}).items():
-            self.known[word[1:]] = array("i", ids).tobytes()
+        ids = {w[1:]: i for w, i in self.split_words({" " + w for w in new}).items()}
+        if len(self.known) + len(ids) > REMEMBERED_WORDS:
+            self.known = {w: self.known[w] for w in set(chain.from_iterable(words)) & self.known.keys()}
+        self.known |= ids
         known = self.known.__getitem__
         return [np.frombuffer(b"".join(map(known, w)), dtype=np.int32) for w in words]
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of the ids, without the leading space."""
-        text = self.texts.__getitem__
-        if not any(map(self.bytes.__contains__, set(ids.tolist()))):
-            return "".join(map(text, ids.tolist()))[1:]
-        raw = b"".join(bytes([self.bytes[i]]) if i in self.bytes else text(i).encode() for i in ids.tolist())
-        return raw.decode("utf-8", "replace")[1:]
+        return b"".join(map(self.raw.__getitem__, ids.tolist())).decode("utf-8", "replace")[1:]
 
 
 @lru_cache(maxsize=2)
