@@ -47,7 +47,8 @@ def term_odds(sample: DataFrame, *, min_evidence: float = 1.0, min_odds: float =
                 found[toxic].update(terms(text))
                 found[toxic][""] += 1
         for toxic, own in enumerate(found):
-            yield pd.DataFrame({"term": list(own), "toxic": toxic, "n": list(own.values())})
+            if own:
+                yield pd.DataFrame({"term": pd.Series(list(own), dtype=object), "toxic": toxic, "n": list(own.values())})
 
     counts = sample.mapInPandas(count, "term string, toxic int, n long").groupBy("term").agg(
         F.sum(F.when(F.col("toxic") == 1, F.col("n")).otherwise(0)).alias("bad"),
