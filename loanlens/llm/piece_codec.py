@@ -15,7 +15,7 @@ from math import log
 from pathlib import Path
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,8 +23,8 @@ from loanlens.session import ship_package
 
 #: A word with the spaces before it. No piece has a space after another character, so no best split crosses these.
 MARKED_WORD = re.compile(" *[^ ]+| +")
-TEXTS_AT_ONCE = 1024
-REMEMBERED_WORDS = 250_000
+TEXTS_AT_ONCE = 512
+REMEMBERED_WORDS = 200_000
 NOWHERE = (None, None, b"")
 
 
@@ -136,15 +136,17 @@ def encoder(spark: SparkSession, model_file: str):
     ship_package(spark)
     model = spark.sparkContext.broadcast(Path(model_file).read_bytes())
 
-    @F.pandas_udf("array<int>")
-    def encode(texts: pd.Series) -> pd.Series:
-        pieces, out = _pieces(model.value), []
+    @F.arrow_udf("array<int>")
+    def encode(texts: pa.Array) -> pa.Array:
+        pieces, done = _pieces(model.value), []
         for at in range(0, len(texts), TEXTS_AT_ONCE):
-            some = texts.iloc[at : at + TEXTS_AT_ONCE]
-            out += [None if t is None else ids for t, ids in zip(some, pieces.encode([t or "" for t in some]))]
-        return pd.Series(out, dtype=object)
+            done += pieces.encode([t or "" for t in texts.slice(at, TEXTS_AT_ONCE).to_pylist()])
+        ends = np.cumsum([0, *map(len, done)], dtype=np.int32)
+        ids = np.concatenate([np.empty(0, dtype=np.int32), *done])
+        return pa.ListArray.from_arrays(pa.array(ends), pa.array(ids), mask=texts.is_null())
 
-    return encode
+    # Spark repeats a deterministic function for each use of its column.
+    return encode.asNondeterministic()
 
 
 def decoder(spark: SparkSession, model_file: str):
@@ -152,10 +154,10 @@ def decoder(spark: SparkSession, model_file: str):
     ship_package(spark)
     model = spark.sparkContext.broadcast(Path(model_file).read_bytes())
 
-    @F.pandas_udf("string")
-    def decode(ids: pd.Series) -> pd.Series:
+    @F.arrow_udf("string")
+    def decode(lists: pa.Array) -> pa.Array:
         pieces = _pieces(model.value)
-        return pd.Series([None if i is None else pieces.decode(np.asarray(i)) for i in ids], dtype=object)
+        return pa.array((pieces.decode(ids.values.to_numpy()) if ids.is_valid else None for ids in lists), pa.string())
 
     return decode
 
