@@ -16,7 +16,7 @@ from math import log
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanlens.session import ship_package
@@ -165,12 +165,13 @@ def train(docs: DataFrame, labels: DataFrame, *, id_col: str = "doc_id", text_co
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     truth = labels.select(F.col(id_col).alias("id"), F.col(toxic_col).cast("int").alias("toxic")).filter("toxic in (0, 1) and id is not null")
     truth = truth.groupBy("id").agg(F.max("toxic").alias("toxic"))
-    turn = Window.partitionBy("toxic").orderBy(F.xxhash64("id"), "id")
-    picked = truth.withColumn("n", F.row_number().over(turn)).filter(F.col("n") <= labelled_texts).select("id", "toxic")
+    picked = truth.filter("toxic = 0").orderBy(F.xxhash64("id"), "id").limit(labelled_texts).union(
+        truth.filter("toxic = 1").orderBy(F.xxhash64("id"), "id").limit(labelled_texts)
+    )
     sample = rows.join(F.broadcast(picked), "id").select("text", "toxic")
-    # Near copies share their smallest word hash: one of them is enough, or their chance words would look toxic.
-    family = F.array_min(F.transform(F.split(F.coalesce("text", F.lit("")), r"\s+"), lambda w: F.xxhash64(w)))
-    sample = sample.withColumn("family", family).dropDuplicates(["family"]).drop("family")
+    # Near copies mostly share their smallest hash of five words: one of them is enough, or their chance words would look toxic.
+    runs = F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(r"(?=(?<!\S)(\S+(?:\s+\S+){0,4}))"), F.lit(1))
+    sample = sample.withColumn("family", F.array_min(F.transform(runs, lambda r: F.xxhash64(r)))).dropDuplicates(["family"]).drop("family")
     odds = term_odds(sample)
     if odds.empty:
         return None
