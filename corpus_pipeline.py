@@ -39,10 +39,14 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Take every document as often as the mix of sources does: not at all, or up to three times."""
+    """Take every document as often as the mix of sources does: not at all, or up to three times.
+
+    Rows that share an id, or have none, are taken as often as the one of them taken most.
+    """
     mix = source_mixing.mix_sources(docs).filter("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("copies"))
-    turn = free_name([*docs.columns, "copies"], "turn")
-    taken = docs.join(mix.select("doc_id", F.sequence(F.lit(1), "copies").alias(turn)), "doc_id")
+    chosen, turn = free_name(docs.columns, "chosen"), free_name(docs.columns, "turn")
+    copies = mix.select(F.col("doc_id").alias(chosen), F.sequence(F.lit(1), "copies").alias(turn))
+    taken = docs.join(copies, F.col("doc_id").eqNullSafe(F.col(chosen)))
     return taken.withColumn(turn, F.explode(turn)).select(*docs.columns)
 
 
