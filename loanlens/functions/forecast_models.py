@@ -134,13 +134,20 @@ def _hw_run(y: np.ndarray, alpha: np.ndarray, beta: np.ndarray, gamma: np.ndarra
     from the third week on.
     """
     g = alpha.size
-    first = y[:PERIOD].mean()
-    slope = (y[PERIOD : 2 * PERIOD].mean() - first) / PERIOD
+    # A day missing from the first two weeks is taken from the same weekday of the other one.
+    start = y[: 2 * PERIOD].reshape(2, PERIOD)
+    start = np.where(np.isnan(start), start[::-1], start)
+    start = np.where(np.isnan(start), np.nanmean(start), start)
+    first = start[0].mean()
+    slope = (start[1].mean() - first) / PERIOD
     level = np.full(g, first + (PERIOD - 1) / 2.0 * slope)
     trend = np.full(g, slope)
-    season = np.tile(y[:PERIOD] - (first + (np.arange(PERIOD) - (PERIOD - 1) / 2.0) * slope), (g, 1))
+    season = np.tile(start[0] - (first + (np.arange(PERIOD) - (PERIOD - 1) / 2.0) * slope), (g, 1))
     sse = np.zeros(g)
     for i in range(PERIOD, y.size):
+        if np.isnan(y[i]):
+            level = level + trend
+            continue
         j = i % PERIOD
         s_old = season[:, j].copy()
         err = y[i] - (level + trend + s_old)
@@ -153,7 +160,7 @@ def _hw_run(y: np.ndarray, alpha: np.ndarray, beta: np.ndarray, gamma: np.ndarra
 
 
 def fit_holt_winters(y: np.ndarray, steps: int) -> dict[str, object]:
-    """Fit on a daily series (at least two weeks) and forecast ``steps`` days ahead.
+    """Fit on a daily series (at least two weeks, missing days as NaN) and forecast ``steps`` days ahead.
 
     Returns ``yhat`` for steps 1..``steps`` and the chosen weights.
     """

@@ -43,6 +43,17 @@ def default_model_rows(flags: DataFrame, *, positive_country: str = "Netherlands
     )
 
 
+def country_indicators(rows: DataFrame) -> DataFrame:
+    """``rows`` plus ``indicators``: a 0 or 1 for each country but the first, in code point order.
+
+    The countries, one short text each, are gathered into a single row.
+    """
+    countries = F.broadcast(rows.agg(F.array_sort(F.collect_set("country")).alias("_countries")))
+    others = F.slice("_countries", 2, F.greatest(F.size("_countries"), F.lit(1)))
+    marks = F.transform(others, lambda c: F.when(c == F.col("country"), 1.0).otherwise(0.0))
+    return rows.join(countries).withColumn("indicators", marks).drop("_countries")
+
+
 def _unit(h: Column) -> Column:
     """A hash mapped to [0, 1)."""
     return F.pmod(h, F.lit(1 << 52)).cast("double") / float(1 << 52)

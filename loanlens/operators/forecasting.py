@@ -101,10 +101,12 @@ def _fit_group(horizon: int, seed: int, min_additive: int, min_holt_winters: int
         key = pdf["series_key"].iloc[0]
         train = pdf[pdf["split"] == "train"].sort_values("ds")
         out = []
+        # The steps reach a week past the last known day, however many test days are missing.
+        steps = max(horizon, (pdf["ds"].max() - train["ds"].max()).days + 7) if len(train) else horizon
         if len(train) >= min_additive:
             days = np.array([(d - epoch).days for d in train["ds"]], dtype=float)
             last = int(days.max())
-            horizon_days = np.concatenate([days, np.arange(last + 1, last + horizon + 1, dtype=float)])
+            horizon_days = np.concatenate([days, np.arange(last + 1, last + steps + 1, dtype=float)])
             r = fit_additive(days, train["y"].to_numpy(float), horizon_days, seed=_series_seed(key, seed))
             for i, dn in enumerate(horizon_days):
                 step = int(dn) - last
@@ -112,8 +114,10 @@ def _fit_group(horizon: int, seed: int, min_additive: int, min_holt_winters: int
                             r["yhat"][i], r["lower"][i], r["upper"][i], r["trend"][i], r["weekly"][i]))
         if len(train) >= min_holt_winters:
             last_day = max(train["ds"])
-            hw = fit_holt_winters(train["y"].to_numpy(float), horizon)
-            for h in range(1, horizon + 1):
+            daily = np.full((last_day - min(train["ds"])).days + 1, np.nan)
+            daily[[(d - min(train["ds"])).days for d in train["ds"]]] = train["y"]
+            hw = fit_holt_winters(daily, steps)
+            for h in range(1, steps + 1):
                 out.append((key, "holt_winters", last_day + dt.timedelta(days=h), h,
                             float(hw["yhat"][h - 1]), None, None, None, None))
         return pd.DataFrame(out, columns=FORECAST_SCHEMA.fieldNames())
@@ -127,8 +131,9 @@ def fit_forecasts(split: DataFrame, *, horizon: int = 21, seed: int = 42,
 
     Rows: model 'additive' for every training day and the ``horizon`` days after the last
     one (with interval, trend and weekly parts); model 'holt_winters' for steps 1 to
-    ``horizon`` (``step`` counts days after the last training day). Series too short for
-    a model get no rows for it.
+    ``horizon`` (``step`` counts days after the last training day). Where test days are
+    missing, both go on to a week after the series' last day. Series too short for a model
+    get no rows for it.
     """
     ship_package(split.sparkSession)
     return split.select("series_key", "ds", "y", "split").groupBy("series_key").applyInPandas(
@@ -136,12 +141,16 @@ def fit_forecasts(split: DataFrame, *, horizon: int = 21, seed: int = 42,
     )
 
 
-def additive_forecast(forecasts: DataFrame) -> DataFrame:
-    return forecasts.filter(F.col("model") == "additive").select("series_key", "ds", "yhat", "yhat_lower", "yhat_upper")
+def _additive_rows(forecasts: DataFrame, steps: int) -> DataFrame:
+    return forecasts.filter((F.col("model") == "additive") & (F.coalesce("step", F.lit(0)) <= steps))
 
 
-def forecast_components(forecasts: DataFrame) -> DataFrame:
-    return forecasts.filter(F.col("model") == "additive").select("series_key", "ds", "trend", "weekly")
+def additive_forecast(forecasts: DataFrame, *, steps: int = 21) -> DataFrame:
+    return _additive_rows(forecasts, steps).select("series_key", "ds", "yhat", "yhat_lower", "yhat_upper")
+
+
+def forecast_components(forecasts: DataFrame, *, steps: int = 21) -> DataFrame:
+    return _additive_rows(forecasts, steps).select("series_key", "ds", "trend", "weekly")
 
 
 def holt_winters_forecast(forecasts: DataFrame, *, steps: int = 14) -> DataFrame:

@@ -86,22 +86,20 @@ def numeric_summary(df: DataFrame, columns: list[str] | None = None, *, keys: tu
     Columns are stacked into (``column_name``, value) so one aggregation covers all of them.
     Quartiles are exact and computed by :func:`exact_percentiles`, which spreads each column
     over all range partitions instead of merging one buffer per column in a single task.
-    With ``keys`` the summary is per key.
+    A column without values has a row with ``n`` 0. With ``keys`` the summary is per key.
     """
     columns = columns or NUMERIC_COLUMNS
     pairs = ", ".join(f"'{c}', CAST(`{c}` AS DOUBLE)" for c in columns)
-    long = df.selectExpr(*keys, f"stack({len(columns)}, {pairs}) AS (column_name, value)").filter(
-        F.col("value").isNotNull()
-    )
+    long = df.selectExpr(*keys, f"stack({len(columns)}, {pairs}) AS (column_name, value)")
     group = [*keys, "column_name"]
     out = long.groupBy(*group).agg(
-        F.count(F.lit(1)).alias("n"),
-        (exact_sum("value") / F.count(F.lit(1))).alias("mean"),
+        F.count("value").alias("n"),
+        (exact_sum("value") / F.nullif(F.count("value"), F.lit(0))).alias("mean"),
         F.stddev_samp("value").alias("std"),
         F.min("value").alias("min"),
         F.max("value").alias("max"),
     )
-    quart = exact_percentiles(long, group, "value", [0.25, 0.5, 0.75])
+    quart = exact_percentiles(long.filter(F.col("value").isNotNull()), group, "value", [0.25, 0.5, 0.75])
     return out.join(quart, group, "left").select(
         *keys,
         "column_name",
@@ -235,8 +233,3 @@ def late_arrival_audit(raw: DataFrame) -> DataFrame:
         F.max("lag_days").alias("max_lag_days"),
     )
     return out.withColumn("late_share", F.col("n_late") / F.col("n_rows"))
-
-
-def snapshot_columns(raw: DataFrame) -> DataFrame:
-    """The nine snapshot columns of ``raw``."""
-    return raw.select(*SNAPSHOT_COLUMNS)

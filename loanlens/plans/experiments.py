@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loanlens.operators import balances, cleaning, experiments, risk
 from loanlens.plans import sqlparts as S
-from loanlens.session import table_path, write_table
+from loanlens.session import new_table
 from loanlens.sources.tables import read_snapshots
 
 
 def ab_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Writes the row-level assignment table and returns it."""
-    return write_table(_split(spark, tables_dir), table_path(spark, "ab_split"))
+    return new_table(_split(spark, tables_dir), "ab_split")
 
 
 def borrower_ab_split(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -21,7 +21,7 @@ def borrower_ab_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     totals = balances.latest_total_balance(cleaning.clean_snapshots(raw))
     countries = risk.borrower_modal_country(raw).select("borrower_id", "country")
     units = totals.join(countries, "borrower_id", "inner").select("borrower_id", "country", "total_outstanding")
-    return write_table(experiments.borrower_ab_split(units), table_path(spark, "borrower_ab_split"))
+    return new_table(experiments.borrower_ab_split(units), "borrower_ab_split")
 
 
 def _split(spark: SparkSession, tables_dir: str) -> DataFrame:

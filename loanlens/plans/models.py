@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from loanlens.operators import default_model as dm
 from loanlens.operators import risk, segmentation
 from loanlens.plans import sqlparts as S
-from loanlens.session import table_path, unique_name, write_table
+from loanlens.session import new_table, table_path, unique_name
 from loanlens.sources.tables import read_snapshots
 
 _RAW_FEATURES = ["loan_id", "report_date_local", "outstanding_balance", "loan_duration", "delayed_days"]
@@ -53,12 +53,28 @@ def riskiest_cluster(spark: SparkSession, tables_dir: str) -> DataFrame:
     return segmentation.riskiest_cluster(segmentation.cluster_profile(_kmeans(spark, tables_dir)))
 
 
+def gmm_cluster_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Profile of the mixture segments."""
+    return segmentation.cluster_profile(segmentation.gmm_clusters(_features(spark, tables_dir)))
+
+
 # Probability of default.
 
 def _model_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dm.default_model_rows(risk.loan_delay_flags(read_snapshots(spark, tables_dir)))
 
 
+def country_indicators(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return dm.country_indicators(_model_rows(spark, tables_dir)).select("loan_id", "report_date_local", "country", "indicators")
+
+
+def balanced_class_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Class shares after oversampling; both are one half if there were two classes."""
+    classes = smote_oversample(spark, tables_dir).groupBy("in_default").agg(F.count(F.lit(1)).alias("n_rows"))
+    total = F.broadcast(classes.agg(F.sum("n_rows").alias("total")))
+    return classes.join(total).select("in_default", "n_rows", (F.col("n_rows") / F.col("total")).alias("share"))
+
+
 def default_model_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _model_rows(spark, tables_dir).select(
         "loan_id", "report_date_local", "z_balance", "z_duration", "country_Netherlands", "in_default"
@@ -67,7 +83,7 @@ def default_model_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _written_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Model rows written once per run (a fresh folder), so later passes read a table."""
-    return write_table(_model_rows(spark, tables_dir), table_path(spark, unique_name("default_model_rows")))
+    return new_table(_model_rows(spark, tables_dir), "default_model_rows")
 
 
 def smote_oversample(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -86,10 +102,11 @@ def _fitted(spark: SparkSession, tables_dir: str) -> tuple[LogisticRegressionMod
     split read a table instead of recomputing the features.
     """
     split = dm.stratified_split(dm.smote(_written_rows(spark, tables_dir)))
-    split = write_table(split, table_path(spark, unique_name("default_split")))
+    split = new_table(split, "default_split")
     model = dm.fit_default_model(split.filter(F.col("split") == "train"))
-    model.write().overwrite().save(table_path(spark, "default_model"))
-    return model, split
+    path = f"{table_path(spark, 'default_model')}/{unique_name('run')}"
+    model.save(path)
+    return LogisticRegressionModel.load(path), split
 
 
 def default_model(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -112,14 +129,13 @@ def model_coefficients(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def pd_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Scores every original model row with the saved model; writes and returns the score table."""
-    _fitted(spark, tables_dir)
-    model = LogisticRegressionModel.load(table_path(spark, "default_model"))
+    model, _ = _fitted(spark, tables_dir)
     rows = _model_rows(spark, tables_dir)
     scored = dm.score(model, rows, out="pd").select(
         "borrower_id", "loan_id", "report_date_local", "outstanding_balance", "loan_duration", "country",
         "delayed_days", "in_default", "pd",
     )
-    return write_table(scored, table_path(spark, "pd_scores"))
+    return new_table(scored, "pd_scores")
 
 
 # Reference SQL (DuckDB) restating the deterministic jobs; tests compare the jobs with these.

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from loanlens.operators import quality
 from loanlens.plans import sqlparts as S
 from loanlens.schema import RAW_COLUMNS, RAW_SCHEMA, SNAPSHOT_COLUMNS
-from loanlens.session import table_path, write_table
+from loanlens.session import new_table
 from loanlens.sources.tables import read_snapshots
 
 
@@ -51,7 +51,7 @@ def gap_loan_count(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quality_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Writes the per-day scorecard table and returns it."""
     card = quality.quality_scorecard(read_snapshots(spark, tables_dir))
-    return write_table(card, table_path(spark, "quality_scorecard"))
+    return new_table(card, "quality_scorecard")
 
 
 def snapshot_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanlens.operators import cleaning, portfolio, risk
+from loanlens.operators import cleaning, panel, portfolio, risk
 from loanlens.plans import sqlparts as S
+from loanlens.session import new_table
 from loanlens.sources.tables import read_snapshots
 
 
@@ -41,6 +42,23 @@ def default_class_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
     return risk.default_class_shares(_flags(spark, tables_dir))
 
 
+def _panel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return panel.loan_day_panel(read_snapshots(spark, tables_dir))
+
+
+def loan_day_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes the corrected daily panel, one row per loan and report day, and returns it."""
+    return new_table(_panel(spark, tables_dir), "loan_day_panel")
+
+
+def delinquency_roll_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return panel.delinquency_roll_rates(_panel(spark, tables_dir))
+
+
+def vintage_delay_curves(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return panel.vintage_delay_curves(_panel(spark, tables_dir))
+
+
 def _base_with_country(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cleaning.clean_snapshots(read_snapshots(spark, tables_dir), carry=("country", "days_past_due"))
 
@@ -125,3 +143,40 @@ SELECT report_date, country, count(*) AS n_rows, count(DISTINCT loan_id) AS n_lo
        count(*) FILTER (WHERE days_past_due > 0) AS n_past_term
 FROM base WHERE report_date IS NOT NULL GROUP BY report_date, country
 """
+
+LOAN_DAY_PANEL_SQL = f"""
+WITH r AS (
+  SELECT lower(trim(loan_id, ' ')) AS loan_id, trim(borrower_id, ' ') AS borrower_id, country, loan_duration, received_at,
+         {S.parse_date('loan_issued_at')} AS loan_start, {S.parse_date('report_date_local')} AS report_date,
+         outstanding_balance AS b, repaid_amount_day AS p,
+         {S.elapsed_days('loan_issued_at', S.parse_date('report_date_local'))} AS days_due
+  FROM loan_snapshots WHERE {S.filled('loan_id')} AND {S.filled('borrower_id')}),
+k AS (SELECT * FROM r WHERE report_date >= loan_start),
+l AS (SELECT loan_id, max(borrower_id) AS borrower_id, max(country) AS country, min(loan_start) AS loan_start,
+             max(loan_duration) AS loan_duration FROM k GROUP BY loan_id),
+d AS (SELECT loan_id, report_date, max(days_due) AS days_due,
+             arg_max(b, (received_at, b)) FILTER (b >= 0) AS balance, arg_max(p, (received_at, p)) FILTER (p >= 0) AS repayment
+      FROM k GROUP BY loan_id, report_date),
+j AS (SELECT *, report_date - loan_start AS loan_age, greatest(days_due - loan_duration, 0) AS late FROM d JOIN l USING (loan_id))
+SELECT loan_id, report_date, borrower_id, country, loan_start, loan_duration, balance, repayment, loan_age,
+       CASE WHEN loan_duration IS NOT NULL THEN late END AS delayed_days,
+       CASE WHEN loan_duration IS NULL THEN NULL WHEN late = 0 THEN 'current' WHEN late <= 30 THEN '1-30'
+            WHEN late <= 60 THEN '31-60' WHEN late <= 90 THEN '61-90' ELSE '90+' END AS bucket
+FROM j
+"""
+
+DELINQUENCY_ROLL_RATES_SQL = f"""
+WITH w AS (SELECT loan_id, CAST(date_trunc('week', report_date) AS DATE) AS week_start, arg_max(bucket, report_date) AS bucket
+           FROM ({LOAN_DAY_PANEL_SQL}) WHERE bucket IS NOT NULL GROUP BY ALL)
+SELECT *, n_loans / sum(n_loans) OVER (PARTITION BY week_start, from_bucket) AS share
+FROM (SELECT a.week_start, a.bucket AS from_bucket, b.bucket AS to_bucket, count(*) AS n_loans
+      FROM w a JOIN w b ON a.loan_id = b.loan_id AND b.week_start = a.week_start + 7 GROUP BY ALL)
+"""
+
+VINTAGE_DELAY_CURVES_SQL = f"""
+WITH p AS (SELECT *, CAST(date_trunc('month', loan_start) AS DATE) AS issue_month FROM ({LOAN_DAY_PANEL_SQL}) WHERE delayed_days IS NOT NULL),
+c AS (SELECT issue_month, count(DISTINCT loan_id) AS n_cohort FROM p GROUP BY issue_month)
+SELECT issue_month, loan_age, count(*) AS n_reported, count_if(delayed_days > 10) AS n_delayed, n_cohort,
+       count_if(delayed_days > 10) / count(*) AS delay_rate, count_if(delayed_days > 10) / n_cohort AS cohort_delay_rate
+FROM p JOIN c USING (issue_month) GROUP BY issue_month, loan_age, n_cohort
+"""

@@ -45,6 +45,20 @@ def write_table(df: DataFrame, path: str, *, mode: str = "overwrite", partition_
     return df.sparkSession.read.parquet(path)
 
 
+def new_table(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a new folder below the table ``name`` and return it read back.
+
+    Tables of earlier runs stay as they are, so DataFrames that read them stay valid.
+    """
+    return write_table(df, f"{table_path(df.sparkSession, name)}/{unique_name('run')}", mode="errorifexists")
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there, on any file system that Spark reads."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(place)
+
+
 def unique_name(prefix: str) -> str:
     """A fresh name for scratch output of one run."""
     return f"{prefix}-{os.getpid()}-{uuid.uuid4().hex[:12]}"

@@ -7,11 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from loanlens.schema import ARCHIVE_SCHEMA, FEED_SCHEMA, RAW_SCHEMA
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """``<tables_dir>/<name>.parquet`` as a DataFrame."""
-    return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
-
-
 def read_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw daily loan snapshots (``loan_snapshots``), with the declared schema."""
     return spark.read.schema(RAW_SCHEMA).parquet(f"{tables_dir.rstrip('/')}/loan_snapshots.parquet")

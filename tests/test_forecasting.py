@@ -73,3 +73,16 @@ def test_backtest_pairs_every_test_day(spark):
     assert all(r.n_points == 14 and r.smape < 2.0 for r in bt)
     nxt = fc.next_week_forecast(_planted(spark), fc.fit_forecasts(split))
     assert nxt.filter(F.col("model") == "holt_winters").count() == 14
+
+
+def test_missing_days_keep_the_weekday_and_the_next_week(spark):
+    start = dt.date(2025, 1, 6)
+    # One day is missing early and one near the end of training, and three in the test period.
+    gone = [start + dt.timedelta(days=t) for t in (3, 50, 60, 63, 66)]
+    series = _planted(spark, scales=(1.0,)).filter(~F.col("ds").isin(gone))
+    fits = fc.fit_forecasts(fc.holdout_split(series))
+    for r in fc.holt_winters_forecast(fits).collect():
+        assert r.yhat == pytest.approx(_truth((r.ds - start).days, 1.0), rel=0.02)
+    week = fc.next_week_forecast(series, fits).collect()
+    days = [start + dt.timedelta(days=t) for t in range(70, 77)]
+    assert sorted((r.model, r.ds) for r in week) == [(m, d) for m in ("additive", "holt_winters") for d in days]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 import time
@@ -9,6 +10,7 @@ import time
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 import brute
 from conftest import data_dir
@@ -70,9 +72,36 @@ def test_feed_pipeline_restart_matches_plain_python(spark):
         for k, v in c.items():
             assert quality[name][k] == v, (name, k)
 
-    totals = feed.daily_portfolio_totals(spark, paths).collect()
-    assert sum(r.n_rows + r.n_late for r in totals) <= len(kept)
-    alerts = feed.risk_alerts(spark, paths).collect()
-    assert len({r.borrower_id for r in alerts}) == len(alerts)
-    exposure = feed.borrower_exposure(spark, paths).collect()
-    assert all(r.n_loans >= 1 for r in exposure)
+    clean = feed.clean_feed_rows(feed.ingested_rows(spark, paths)).filter("report_date is not null").collect()
+    totals = {r.report_date: (r.n_rows, r.n_late, round(r.balance, 2), round(r.repayments, 2)) for r in feed.daily_portfolio_totals(spark, paths).collect()}
+    assert set(totals) == {r.report_date for r in clean}
+    for day, found in totals.items():
+        own = [r for r in clean if r.report_date == day]
+        timely = [r for r in own if r.arrived_at <= dt.datetime.combine(day + dt.timedelta(days=4), dt.time())]
+        want = (len(timely), len(own) - len(timely), sum(r.balance for r in timely), sum(r.repayment for r in timely))
+        assert found == pytest.approx(want, abs=0.011)
+    risky = [r for r in clean if r.days_due is not None and r.days_due > 10 and r.balance > 2000]
+    first = {b: min(r.arrived_at for r in risky if r.borrower_id == b) for b in {r.borrower_id for r in risky}}
+    assert {r.borrower_id: r.alert_at for r in feed.risk_alerts(spark, paths).collect()} == first
+    newest = {}
+    for r in clean:
+        if r.loan_id not in newest or (r.report_date, r.arrived_at) > (newest[r.loan_id].report_date, newest[r.loan_id].arrived_at):
+            newest[r.loan_id] = r
+    exposure = {r.borrower_id: (r.n_loans, r.exposure) for r in feed.borrower_exposure(spark, paths).collect()}
+    for borrower, found in exposure.items():
+        own = [r.balance for r in newest.values() if r.borrower_id == borrower]
+        assert found == pytest.approx((len(own), sum(own)), abs=0.01)
+    assert set(exposure) == {r.borrower_id for r in newest.values()}
+
+
+def test_batches_without_rows_and_odd_file_names(spark):
+    """Lines made up for this test: only headers and blanks, in a file whose name holds no date."""
+    landing = tempfile.mkdtemp(prefix="loanlens-feed-")
+    paths = feed.run_feed_pipeline(spark, landing)
+    assert feed.risk_alerts(spark, paths).count() == 0
+    for n, name in enumerate(["extra.csv", "feed_soon_1_01.csv"]):
+        lines = pd.DataFrame({"feed_file": name, "line_no": pd.Series([1, 2], dtype="int32"), "line": ["a,b", ""], "arrived_at": pd.Timestamp("2026-01-02")})
+        _land(lines, landing, [name], time.time() - 100 + n)
+        feed.run_feed_pipeline(spark, landing)
+    assert {(r.feed_file, r.n_lines, r.n_blank) for r in feed.feed_quality(spark, paths).collect()} == {("extra.csv", 2, 1), ("feed_soon_1_01.csv", 2, 1)}
+    assert feed.risk_alerts(spark, paths).count() == feed.borrower_exposure(spark, paths).count() == 0
