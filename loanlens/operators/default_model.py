@@ -104,9 +104,10 @@ def nearest_neighbours(vectors: DataFrame, *, k: int = 5, block_rows: int = 500_
     """Exact ``k`` nearest other rows for each distinct feature vector.
 
     ``vectors`` has one row per distinct vector with its multiplicity ``n``. Candidate
-    vectors are split into blocks of at most ``block_rows`` (checked by counting); each
-    block is broadcast to the query tasks in turn, and per-block results are merged, so no
-    broadcast grows with the data. A vector's own duplicates count as neighbours at
+    vectors are split into blocks of about ``block_rows``, which the driver gathers and sends
+    to the query tasks, and per-block results are merged. The driver holds all blocks until
+    the result is computed, and every vector is compared with every other, so this suits
+    up to some millions of distinct vectors. A vector's own duplicates count as neighbours at
     distance 0. Returns one row per vector with ``slots``: the neighbour vectors, repeated
     by multiplicity, nearest first, at most ``k``.
     """
