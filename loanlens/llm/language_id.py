@@ -18,29 +18,30 @@ from pyspark.sql import functions as F
 
 from loanlens.session import ship_package
 
-BUCKETS = 1 << 15
-NGRAMS = (1, 2, 3)
+BUCKET_BITS = 15
+BUCKETS = 1 << BUCKET_BITS
 CHUNK = 1 << 20
-PRIMES = (2_654_435_761, 2_246_822_519, 3_266_489_917)
+#: Odd multipliers that mix in the first, second and third character of an n-gram.
+PRIMES = np.array([2_654_435_761, 2_246_822_519, 3_266_489_917], dtype=np.uint32)
 
 
-def ngram_counts(text: str) -> np.ndarray:
-    """How often each bucket's n-grams occur in the whole text."""
-    counts = np.zeros(BUCKETS)
+def ngram_counts(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """The buckets that the whole text's n-grams of one to three characters fall in, and how many fall in each."""
+    counts = np.zeros(BUCKETS, dtype=np.int64)
     text = f" {text.lower()} "
     for at in range(0, len(text), CHUNK):
         # Parts overlap by two characters, so that no n-gram is lost; those within the overlap count twice.
         codes = np.frombuffer(text[at : at + CHUNK + 2].encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
         letter = (codes >= 128) | ((codes >= 97) & (codes <= 122))
-        codes = np.where(letter, codes, 32)
-        codes = codes[np.concatenate([[True], letter[1:] | letter[:-1]])].astype(np.uint64)
-        for n in NGRAMS:
-            if len(codes) >= n:
-                mixed = np.full(len(codes) - n + 1, n, dtype=np.uint64)
-                for i in range(n):
-                    mixed = (mixed ^ codes[i : len(codes) - n + 1 + i]) * np.uint64(PRIMES[i])
-                counts += np.bincount((mixed >> np.uint64(13)) % np.uint64(BUCKETS), minlength=BUCKETS)
-    return counts
+        codes = np.where(letter, codes, np.uint32(32))
+        codes = codes[np.concatenate([[True], letter[1:] | letter[:-1]])]
+        mixed, found = np.zeros(len(codes) + 1, dtype=np.uint32), []
+        for n, prime in enumerate(PRIMES):
+            mixed = (mixed[:-1] ^ codes[n:]) * prime
+            found.append(mixed >> np.uint32(32 - BUCKET_BITS))
+        counts += np.bincount(np.concatenate(found), minlength=BUCKETS)
+    buckets = np.flatnonzero(counts)
+    return buckets, counts[buckets]
 
 
 @dataclass
@@ -53,16 +54,16 @@ class LanguageModel:
     temperature: float = 1.0
 
     def probabilities(self, texts: list[str]) -> np.ndarray:
-        rows = []
-        for text in texts:
-            x = self.features(ngram_counts(text))
-            rows.append(x @ self.weights / self.temperature)
-        z = np.array(rows).reshape(len(texts), -1)
+        z = np.zeros((len(texts), len(self.languages)))
+        for row, text in enumerate(texts):
+            at, times = ngram_counts(text)
+            z[row] = self.features(at, times) @ self.weights[at] / self.temperature
         p = np.exp(z - z.max(axis=1, keepdims=True, initial=-np.inf))
         return p / p.sum(axis=1, keepdims=True)
 
-    def features(self, counts: np.ndarray) -> np.ndarray:
-        x = np.sqrt(counts) * self.idf
+    def features(self, at: np.ndarray, times: np.ndarray) -> np.ndarray:
+        """TF-IDF of the buckets ``at``, scaled to length 1."""
+        x = np.sqrt(times) * self.idf[at]
         return x / (np.sqrt(x @ x) or 1)
 
 
@@ -94,7 +95,7 @@ def document_frequencies(texts: DataFrame) -> tuple[int, np.ndarray]:
         total, rows = np.zeros(BUCKETS, dtype=np.int64), 0
         for batch in batches:
             for text in batch.iloc[:, 0]:
-                total += ngram_counts(text) > 0
+                total[ngram_counts(text)[0]] += 1
                 rows += 1
         yield pd.DataFrame({"bucket": np.arange(-1, BUCKETS), "n": np.append(rows, total)})
 
@@ -123,18 +124,16 @@ def train(docs: DataFrame, *, text_col: str = "text", lang_col: str = "lang", pe
 
     def sparse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            counts = [ngram_counts(t) for t in batch["text"]]
-            at = [np.flatnonzero(c) for c in counts]
-            yield pd.DataFrame({"lang": batch["lang"], "n": batch["n"], "at": at, "times": [c[i] for c, i in zip(counts, at)]})
+            at, times = zip(*map(ngram_counts, batch["text"])) if len(batch) else ((), ())
+            yield pd.DataFrame({"lang": batch["lang"], "n": batch["n"], "at": at, "times": times})
 
-    taken = sample.select("lang", "n", "text").mapInPandas(sparse, "lang string, n int, at array<int>, times array<double>").toPandas()
+    taken = sample.select("lang", "n", "text").mapInPandas(sparse, "lang string, n int, at array<int>, times array<long>").toPandas()
     taken = taken.sort_values(["n", "lang"], ignore_index=True)
     languages = sorted(taken["lang"].unique())
     model = LanguageModel(languages, np.log((1 + n) / (1 + found_in)) + 1, np.zeros((BUCKETS, len(languages))))
     examples = []
     for row in taken.itertuples():
-        x = np.sqrt(row.times) * model.idf[row.at]
-        examples.append((np.asarray(row.at), x / np.sqrt(x @ x), languages.index(row.lang)))
+        examples.append((np.asarray(row.at), model.features(row.at, row.times), languages.index(row.lang)))
     held = [e for e, n_ in zip(examples, taken["n"]) if n_ % 5 == 0]
     model.weights = follow_leader([e for e, n_ in zip(examples, taken["n"]) if n_ % 5] or examples, len(languages))
     if held:

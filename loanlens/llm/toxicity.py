@@ -10,9 +10,12 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Set
 from dataclasses import dataclass
+from functools import lru_cache, reduce
+from itertools import chain
 from math import log
+from operator import or_
 
 import numpy as np
 import pandas as pd
@@ -24,7 +27,10 @@ from loanlens.session import ship_package
 LETTERS = re.compile(r"[^\W\d_]+")
 STEMS = (4, 5, 6)
 #: Patterns that vote: words masked by signs, and shouting.
-PATTERNS = (re.compile(r"\b\w[*#@$]{2,}\w*"), re.compile(r"[A-Z]{3,}\W*!{2,}"))
+MASKED, SHOUTED = re.compile(r"\b\w[*#@$]{2,}\w*"), re.compile(r"[A-Z]{3,}\W*!{2,}")
+LEXICONS = 2 * len(STEMS) + 2
+VOTERS = LEXICONS + 2
+REMEMBERED_TOKENS = 200_000
 
 
 def terms(text: str | None) -> set[str]:
@@ -75,17 +81,37 @@ def lexicons(odds: pd.DataFrame) -> dict[str, int]:
     return voters
 
 
-def votes(text: str | None, voters: dict[str, int]) -> int:
-    """The voters that speak up, as the bits of a number."""
-    out = 0
-    for term in voters.keys() & terms(text):
-        out |= 1 << voters[term]
-    for n, pattern in enumerate(PATTERNS, 2 * len(STEMS) + 2):
-        out |= bool(pattern.search(text or "")) << n
-    return out
+def term_finder(known: Set[str]) -> Callable[[str], set[str]]:
+    """A function from a token to those of the terms ``known`` that it has."""
+    least = min(STEMS)
+    starts = {t.removesuffix("-")[:least] for t in known}
 
+    def find(token: str) -> set[str]:
+        words = [w for w in LETTERS.findall(token.lower()) if w[:least] in starts]
+        return set().union(*(known & terms(w) for w in words))
 
-VOTERS = 2 * len(STEMS) + 2 + len(PATTERNS)
+    return find
+
+
+def voting(voters: dict[str, int]) -> Callable[[str | None], int]:
+    """A function from a text to the voters that speak up, as the bits of a number.
+
+    Terms never cross white space, so the function works on distinct tokens and remembers their votes.
+    """
+
+    find = term_finder(voters.keys())
+
+    @lru_cache(REMEMBERED_TOKENS)
+    def of_token(token: str) -> int:
+        masked = not token.isalnum() and bool(MASKED.search(token))
+        return reduce(or_, (1 << voters[t] for t in find(token)), masked << LEXICONS)
+
+    def votes(text: str | None) -> int:
+        text = text or ""
+        shouted = "!!" in text and bool(SHOUTED.search(text))
+        return reduce(or_, map(of_token, set(text.split())), shouted << LEXICONS + 1)
+
+    return votes
 
 
 def posteriors(patterns: np.ndarray, counts: np.ndarray, known: np.ndarray, rounds: int = 30) -> np.ndarray:
@@ -131,9 +157,16 @@ class ToxicityModel:
     weights: dict[str, float]
     bias: float
 
-    def score(self, text: str | None) -> float:
-        found = self.weights.keys() & terms(text)
-        return float(1 / (1 + np.exp(-np.clip(self.bias + sum(self.weights[t] for t in sorted(found)), -30, 30))))
+    def scoring(self) -> Callable[[str | None], float]:
+        """A function from a text to its score. It remembers which terms each token has."""
+
+        find = lru_cache(REMEMBERED_TOKENS)(term_finder(self.weights.keys()))
+
+        def score(text: str | None) -> float:
+            found = set(chain.from_iterable(map(find, set((text or "").split()))))
+            return float(1 / (1 + np.exp(-np.clip(self.bias + sum(self.weights[t] for t in sorted(found)), -30, 30))))
+
+        return score
 
 
 def fit_linear(found: list[np.ndarray], target: np.ndarray, size: int, *, rounds: int = 400, l2: float = 2e-4) -> tuple[np.ndarray, float]:
@@ -176,7 +209,13 @@ def train(docs: DataFrame, labels: DataFrame, *, id_col: str = "doc_id", text_co
     if odds.empty:
         return None
     voters = lexicons(odds)
-    vote = F.pandas_udf(lambda texts: pd.Series([votes(t, voters) for t in texts], dtype="int32"), "int")
+
+    @F.pandas_udf("int")
+    def vote(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        votes = voting(voters)
+        for texts in batches:
+            yield pd.Series([votes(t) for t in texts], dtype="int32")
+
     counted = rows.select(vote("text").alias("votes")).groupBy("votes").count().toPandas()
     labelled = sample.select(vote("text").alias("votes"), "toxic").groupBy("votes").pivot("toxic", [0, 1]).count().na.fill(0).toPandas()
     table = counted.merge(labelled, how="left", on="votes").fillna(0)
@@ -187,9 +226,10 @@ def train(docs: DataFrame, labels: DataFrame, *, id_col: str = "doc_id", text_co
     number = {t: i for i, t in enumerate(names)}
 
     def learn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        votes = voting(voters)
         for batch in batches:
             found = [[number[t] for t in number.keys() & terms(text)] for text in batch["text"]]
-            guess = [toxic[votes(t, voters)] for t in batch["text"]]
+            guess = [toxic[votes(t)] for t in batch["text"]]
             yield pd.DataFrame({"found": found, "target": batch["toxic"].astype(float).fillna(pd.Series(guess, index=batch.index))})
 
     some = rows.select("id").orderBy(F.xxhash64("id"), "id").limit(classifier_texts).distinct()
@@ -204,4 +244,11 @@ def toxicity(model: ToxicityModel | None, text: str | Column) -> Column:
     """Score from 0 to 1 of each whole text. Null counts as empty; without a model every score is 0."""
     if model is None:
         return F.lit(0.0)
-    return F.pandas_udf(lambda texts: pd.Series([model.score(t) for t in texts], dtype="float64"), "double")(text)
+
+    @F.pandas_udf("double")
+    def scores(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        score = model.scoring()
+        for texts in batches:
+            yield pd.Series([score(t) for t in texts], dtype="float64")
+
+    return scores(text)
