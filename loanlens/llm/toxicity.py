@@ -12,8 +12,7 @@ import re
 from collections import Counter
 from collections.abc import Callable, Iterator, Set
 from dataclasses import dataclass
-from functools import lru_cache, reduce
-from itertools import chain
+from functools import reduce
 from math import log
 from operator import or_
 
@@ -28,9 +27,10 @@ LETTERS = re.compile(r"[^\W\d_]+")
 STEMS = (4, 5, 6)
 #: Patterns that vote: words masked by signs, and shouting.
 MASKED, SHOUTED = re.compile(r"\b\w[*#@$]{2,}\w*"), re.compile(r"[A-Z]{3,}\W*!{2,}")
+#: Quick test for texts without masked words.
+SIGNS = re.compile(r"[*#@$]{2}")
 LEXICONS = 2 * len(STEMS) + 2
 VOTERS = LEXICONS + 2
-REMEMBERED_TOKENS = 200_000
 
 
 def terms(text: str | None) -> set[str]:
@@ -82,34 +82,32 @@ def lexicons(odds: pd.DataFrame) -> dict[str, int]:
 
 
 def term_finder(known: Set[str]) -> Callable[[str], set[str]]:
-    """A function from a token to those of the terms ``known`` that it has."""
+    """A function from a text to those of the terms ``known`` that it has.
+
+    Few words begin like a known term, and only those are cut into stems.
+    """
     least = min(STEMS)
     starts = {t.removesuffix("-")[:least] for t in known}
 
-    def find(token: str) -> set[str]:
-        words = [w for w in LETTERS.findall(token.lower()) if w[:least] in starts]
+    def find(text: str) -> set[str]:
+        tokens = set(text.lower().split())
+        words = {t for t in tokens if t.isalpha()}
+        words.update(LETTERS.findall(" ".join(tokens - words)))
+        words = [w for w in words if w[:least] in starts]
         return set().union(*(known & terms(w) for w in words))
 
     return find
 
 
 def voting(voters: dict[str, int]) -> Callable[[str | None], int]:
-    """A function from a text to the voters that speak up, as the bits of a number.
-
-    Terms never cross white space, so the function works on distinct tokens and remembers their votes.
-    """
-
+    """A function from a text to the voters that speak up, as the bits of a number."""
     find = term_finder(voters.keys())
 
-    @lru_cache(REMEMBERED_TOKENS)
-    def of_token(token: str) -> int:
-        masked = not token.isalnum() and bool(MASKED.search(token))
-        return reduce(or_, (1 << voters[t] for t in find(token)), masked << LEXICONS)
-
     def votes(text: str | None) -> int:
         text = text or ""
+        masked = bool(SIGNS.search(text) and MASKED.search(text))
         shouted = "!!" in text and bool(SHOUTED.search(text))
-        return reduce(or_, map(of_token, set(text.split())), shouted << LEXICONS + 1)
+        return reduce(or_, (1 << voters[t] for t in find(text)), masked << LEXICONS | shouted << LEXICONS + 1)
 
     return votes
 
@@ -158,13 +156,11 @@ class ToxicityModel:
     bias: float
 
     def scoring(self) -> Callable[[str | None], float]:
-        """A function from a text to its score. It remembers which terms each token has."""
-
-        find = lru_cache(REMEMBERED_TOKENS)(term_finder(self.weights.keys()))
+        """A function from a text to its score."""
+        find = term_finder(self.weights.keys())
 
         def score(text: str | None) -> float:
-            found = set(chain.from_iterable(map(find, set((text or "").split()))))
-            return float(1 / (1 + np.exp(-np.clip(self.bias + sum(self.weights[t] for t in sorted(found)), -30, 30))))
+            return float(1 / (1 + np.exp(-np.clip(self.bias + sum(self.weights[t] for t in sorted(find(text or ""))), -30, 30))))
 
         return score
 
@@ -226,9 +222,9 @@ def train(docs: DataFrame, labels: DataFrame, *, id_col: str = "doc_id", text_co
     number = {t: i for i, t in enumerate(names)}
 
     def learn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        votes = voting(voters)
+        votes, find = voting(voters), term_finder(number.keys())
         for batch in batches:
-            found = [[number[t] for t in number.keys() & terms(text)] for text in batch["text"]]
+            found = [[number[t] for t in find(text or "")] for text in batch["text"]]
             guess = [toxic[votes(t)] for t in batch["text"]]
             yield pd.DataFrame({"found": found, "target": batch["toxic"].astype(float).fillna(pd.Series(guess, index=batch.index))})
 
