@@ -8,8 +8,7 @@ rows; pass original rows only to get a leak-free holdout.
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -18,9 +17,8 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from loanlens.operators.ranking import broadcast_if_small, rank_within, running_sums
+from loanlens.operators.ranking import rank_within, running_sums
 from loanlens.operators.segmentation import standardize
 from loanlens.session import ship_package
 
@@ -59,93 +57,106 @@ def _unit(h: Column) -> Column:
     return F.pmod(h, F.lit(1 << 52)).cast("double") / float(1 << 52)
 
 
-_NEIGHBOUR_SCHEMA = T.StructType(
-    [T.StructField(c, T.DoubleType()) for c in _KEY]
-    + [T.StructField("d2", T.DoubleType())]
-    + [T.StructField(f"nb_{c}", T.DoubleType()) for c in _KEY]
-    + [T.StructField("mult", T.LongType())]
-)
-
-
-def _block_search(block: np.ndarray, counts: np.ndarray, k: int):
-    """Per query chunk: the ``k`` nearest block points (with multiplicity) of each query."""
-    names = _NEIGHBOUR_SCHEMA.fieldNames()
-
-    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        step = max(1, 2_000_000 // max(len(block), 1))
-        take = min(k, block.shape[0])
-        for batch in batches:
-            q = batch[_KEY].to_numpy(float)
-            for lo in range(0, len(q), step):
-                qc = q[lo : lo + step]
-                d2 = np.zeros((qc.shape[0], block.shape[0]))
-                same = np.ones_like(d2, dtype=bool)
-                for f in range(qc.shape[1]):
-                    diff = qc[:, f][:, None] - block[:, f][None, :]
-                    d2 += diff * diff
-                    same &= diff == 0
-                mult = np.where(same, counts[None, :] - 1, counts[None, :])
-                d2 = np.where(mult > 0, d2, np.inf)
-                idx = np.argpartition(d2, take - 1, axis=1)[:, :take]
-                sel_d2 = np.take_along_axis(d2, idx, axis=1).ravel()
-                sel_mult = np.take_along_axis(mult, idx, axis=1).ravel()
-                qi = np.repeat(np.arange(qc.shape[0]), take)
-                ok = np.isfinite(sel_d2)
-                qi, bi = qi[ok], idx.ravel()[ok]
-                cols = [qc[qi, f] for f in range(qc.shape[1])] + [sel_d2[ok]]
-                cols += [block[bi, f] for f in range(block.shape[1])] + [sel_mult[ok].astype("int64")]
-                if len(qi):
-                    yield pd.DataFrame(dict(zip(names, cols)))
+_VECTOR = ", ".join(f"{c} double" for c in _KEY)
+_NEIGHBOUR = ", ".join(f"nb_{c} double" for c in _KEY)
+
+
+def _squared_distances(queries: np.ndarray, points: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distances from queries to points, and how many other rows each point stands for; infinite where none."""
+    d2, same = np.zeros((len(queries), len(points))), np.ones((len(queries), len(points)), dtype=bool)
+    for f in range(len(_KEY)):
+        diff = queries[:, f][:, None] - points[:, f][None, :]
+        d2 += diff * diff
+        same &= diff == 0
+    others = counts[None, :] - same
+    return np.where(others > 0, d2, np.inf), others
+
+
+def _in_chunks(queries: np.ndarray, width: int) -> Iterator[np.ndarray]:
+    """Slices of ``queries`` for which a matrix with ``width`` columns stays small."""
+    step = max(1, 2_000_000 // max(width, 1))
+    return (queries[at : at + step] for at in range(0, len(queries), step))
+
+
+def _cells_in_reach(boxes: pd.DataFrame, k: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
+    """For each vector of a cell, the cells that can hold one of its ``k`` nearest."""
+    low, high = boxes[[f"low_{c}" for c in _KEY]].to_numpy(), boxes[[f"high_{c}" for c in _KEY]].to_numpy()
+    numbers = boxes["cell"].to_numpy()
+
+    def visits(cell: pd.DataFrame) -> pd.DataFrame:
+        points, counts, found = cell[_KEY].to_numpy(), cell["n"].to_numpy(), []
+        for queries in _in_chunks(points, max(len(points), len(boxes))):
+            d2, _ = _squared_distances(queries, points, counts)
+            # The k-th nearest in the own cell bounds the distance of the k-th nearest of all.
+            reach = np.partition(d2, k - 1, axis=1)[:, k - 1] if len(points) >= k else np.full(len(queries), np.inf)
+            gap = np.zeros((len(queries), len(boxes)))
+            for f in range(len(_KEY)):
+                q = queries[:, f][:, None]
+                gap += np.maximum(0, np.maximum(low[:, f] - q, q - high[:, f])) ** 2
+            who, where = np.nonzero(gap <= reach[:, None])
+            found.append(pd.DataFrame(queries[who], columns=_KEY).assign(cell=numbers[where]))
+        return pd.concat(found)
+
+    return visits
+
+
+def _nearest_in_cell(k: int) -> Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]:
+    """The ``k`` nearest vectors of a cell for each query that visits it."""
+
+    def search(visitors: pd.DataFrame, cell: pd.DataFrame) -> pd.DataFrame:
+        points, counts = cell[_KEY].to_numpy(), cell["n"].to_numpy()
+        # In this order, a stable sort by distance settles ties by the vector.
+        order = np.lexsort(points.T[::-1])
+        points, counts, found = points[order], counts[order], []
+        for queries in _in_chunks(visitors[_KEY].to_numpy(), len(points)):
+            d2, others = _squared_distances(queries, points, counts)
+            near = np.argsort(d2, axis=1, kind="stable")[:, :k]
+            who, at = np.repeat(np.arange(len(queries)), near.shape[1]), near.ravel()
+            rows = pd.DataFrame(np.column_stack([queries[who], d2[who, at], points[at]]), columns=[*_KEY, "d2", *(f"nb_{c}" for c in _KEY)])
+            found.append(rows.assign(mult=others[who, at])[np.isfinite(rows["d2"])])
+        return pd.concat(found) if found else pd.DataFrame(columns=[*_KEY, "d2", *(f"nb_{c}" for c in _KEY), "mult"])
 
     return search
 
 
-def nearest_neighbours(vectors: DataFrame, *, k: int = 5, block_rows: int = 500_000) -> DataFrame:
+def nearest_neighbours(vectors: DataFrame, *, k: int = 5, cell_vectors: int = 2_000, task_visitors: int = 200_000) -> DataFrame:
     """Exact ``k`` nearest other rows for each distinct feature vector.
 
-    ``vectors`` has one row per distinct vector with its multiplicity ``n``. Candidate
-    vectors are split into blocks of about ``block_rows``, which the driver gathers and sends
-    to the query tasks, and per-block results are merged. The driver holds all blocks until
-    the result is computed, and every vector is compared with every other, so this suits
-    up to some millions of distinct vectors. A vector's own duplicates count as neighbours at
-    distance 0. Returns one row per vector with ``slots``: the neighbour vectors, repeated
-    by multiplicity, nearest first, at most ``k``.
+    ``vectors`` has one row per distinct vector with its multiplicity ``n``. In order of country,
+    term and balance they are cut into cells of about ``cell_vectors``. The nearest ones within
+    its own cell tell a vector how far it must look, and it is then compared only with cells
+    whose bounding box is that near. A cell with many visitors is searched by several tasks. The
+    driver sees the boxes, one per cell. A vector's own duplicates count as neighbours at
+    distance 0. Returns one row per vector with ``slots``: the neighbour vectors, repeated by
+    multiplicity, nearest first, at most ``k``. The only row of a table gets no row.
     """
-    spark = vectors.sparkSession
-    ship_package(spark)
-    vectors = vectors.select(*_KEY, "n").persist()
-    total = vectors.count()
-    n_blocks = max(1, math.ceil(total / block_rows))
-    keyed = vectors.withColumn("_blk", F.pmod(F.xxhash64(*_KEY), F.lit(n_blocks)))
-    parts = []
-    for b in range(n_blocks):
-        cand = keyed.filter(F.col("_blk") == b).select(*_KEY, "n").toPandas()
-        if cand.empty:
-            continue
-        fn = _block_search(cand[_KEY].to_numpy(float), cand["n"].to_numpy(), k)
-        parts.append(vectors.mapInPandas(fn, _NEIGHBOUR_SCHEMA))
-    slot = F.struct(*[F.col(f"nb_{c}").alias(c) for c in _KEY])
-    if not parts:
-        empty = F.array().cast(T.ArrayType(slot_type()))
-        return vectors.select(*_KEY, empty.alias("slots"))
-    found = parts[0]
-    for p in parts[1:]:
-        found = found.unionByName(p)
-    # At most k candidates per block and query: the window below is bounded by k * blocks.
-    w = Window.partitionBy(*_KEY).orderBy("d2", *[f"nb_{c}" for c in _KEY])
-    ranked = found.withColumn("_before", F.coalesce(F.sum("mult").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    kept = ranked.filter(F.col("_before") < k).withColumn(
-        "_take", F.least(F.col("mult"), F.lit(k) - F.col("_before")).cast("int")
+    ship_package(vectors.sparkSession)
+    ranked = rank_within(vectors.select(*_KEY, "n"), [], [F.col(c).asc() for c in reversed(_KEY)])
+    total = ranked.count()
+    cells = max(1, total // max(cell_vectors, 2 * k))
+    placed = ranked.select(*_KEY, "n", F.floor((F.col("rank") - 1) * cells / F.lit(max(total, 1))).alias("cell"))
+    edges = [f(c).alias(f"{name}_{c}") for name, f in (("low", F.min), ("high", F.max)) for c in _KEY]
+    boxes = placed.groupBy("cell").agg(*edges).toPandas()
+    visits = placed.groupBy("cell").applyInPandas(_cells_in_reach(boxes, k), f"{_VECTOR}, cell long").checkpoint()
+
+    def with_parts(rows: DataFrame) -> DataFrame:
+        return rows.join(visits.groupBy("cell").agg(F.ceil(F.count(F.lit(1)) / task_visitors).alias("parts")), "cell")
+
+    visitors = with_parts(visits).withColumn("part", F.pmod(F.xxhash64(*_KEY), F.col("parts")))
+    hosts = with_parts(placed).withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
+    found = visitors.groupBy("cell", "part").cogroup(hosts.groupBy("cell", "part")).applyInPandas(
+        _nearest_in_cell(k), f"{_VECTOR}, d2 double, {_NEIGHBOUR}, mult long"
     )
-    expanded = kept.select(*_KEY, "d2", F.explode(F.array_repeat(slot, F.col("_take"))).alias("slot"))
-    out = expanded.groupBy(*_KEY).agg(
+    # Each visited cell gives at most k candidates.
+    w = Window.partitionBy(*_KEY).orderBy("d2", *[f"nb_{c}" for c in _KEY])
+    before = F.coalesce(F.sum("mult").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    kept = found.withColumn("_before", before).filter(F.col("_before") < k)
+    slot = F.struct(*[F.col(f"nb_{c}").alias(c) for c in _KEY])
+    times = F.least(F.col("mult"), F.lit(k) - F.col("_before")).cast("int")
+    expanded = kept.select(*_KEY, "d2", F.explode(F.array_repeat(slot, times)).alias("slot"))
+    return expanded.groupBy(*_KEY).agg(
         F.transform(F.array_sort(F.collect_list(F.struct("d2", "slot"))), lambda s: s["slot"]).alias("slots")
     )
-    return out
-
-
-def slot_type() -> T.StructType:
-    return T.StructType([T.StructField(c, T.DoubleType()) for c in _KEY])
 
 
 def row_key(*cols: str) -> Column:
@@ -175,7 +186,7 @@ def smote(rows: DataFrame, *, label: str = "in_default", k: int = 5, seed: int =
         "_key", row_key("loan_id", "report_date_local", *_KEY)
     )
     vectors = minority.groupBy(*_KEY).agg(F.count(F.lit(1)).alias("n"))
-    slots = broadcast_if_small(nearest_neighbours(vectors, k=k))
+    slots = nearest_neighbours(vectors, k=k)
     order = [F.md5(F.concat_ws(":", F.lit(str(seed)), F.col("_key"))), F.col("_key")]
     ranked = rank_within(minority.withColumn("_one", F.lit(1)), ["_one"], order)
     r = F.col("rank")

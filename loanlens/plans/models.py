@@ -87,21 +87,21 @@ def _written_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def smote_oversample(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return dm.smote(_written_rows(spark, tables_dir))
+    """The model rows with both classes equally large, written once, as the neighbour search is costly."""
+    return new_table(dm.smote(_written_rows(spark, tables_dir)), "balanced_rows")
 
 
 def default_train_test_split(spark: SparkSession, tables_dir: str) -> DataFrame:
-    split = dm.stratified_split(dm.smote(_written_rows(spark, tables_dir)))
+    split = dm.stratified_split(smote_oversample(spark, tables_dir))
     return split.select("z_balance", "z_duration", "country_Netherlands", "in_default", "is_synthetic", "split")
 
 
 def _fitted(spark: SparkSession, tables_dir: str) -> tuple[LogisticRegressionModel, DataFrame]:
     """Fits the model, saves it under the output folder, and returns it with the split rows.
 
-    The model rows are written once and read back, so the several passes of SMOTE and the
-    split read a table instead of recomputing the features.
+    The balanced rows and the split are written once and read back, so later passes read a table.
     """
-    split = dm.stratified_split(dm.smote(_written_rows(spark, tables_dir)))
+    split = dm.stratified_split(smote_oversample(spark, tables_dir))
     split = new_table(split, "default_split")
     model = dm.fit_default_model(split.filter(F.col("split") == "train"))
     path = f"{table_path(spark, 'default_model')}/{unique_name('run')}"

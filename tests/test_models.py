@@ -79,6 +79,22 @@ def _model_rows(spark, n=400, seed=5):
     return spark.createDataFrame(rows, "loan_id string, report_date_local string, z_balance double, z_duration double, country_Netherlands double, in_default int")
 
 
+@pytest.mark.parametrize("limits", [{}, {"cell_vectors": 12, "task_visitors": 20}])
+def test_nearest_neighbours_equal_brute_force(spark, limits):
+    rng = np.random.default_rng(8)
+    names = ["z_balance", "z_duration", "country_Netherlands"]
+    # Few distinct values, so that distances tie; one far vector, and some that stand for several rows.
+    points = np.unique(np.column_stack([rng.integers(0, 60, 300) / 8.0, rng.choice([-1.0, 0.5, 2.0], 300), rng.integers(0, 2, 300) * 1.0]), axis=0)
+    points = np.vstack([points, [400.0, 2.0, 1.0]])
+    counts = rng.choice([1, 1, 1, 2, 7], len(points))
+    vectors = spark.createDataFrame([(*map(float, p), int(n)) for p, n in zip(points, counts)], [*names, "n"])
+    got = {tuple(r[c] for c in names): [tuple(s) for s in r.slots] for r in dm.nearest_neighbours(vectors, **limits).collect()}
+    assert len(got) == len(points)
+    for i, p in enumerate(points):
+        others = [(((q - p) ** 2).sum(), *q) for j, q in enumerate(points) for _ in range(counts[j] - (i == j))]
+        assert got[tuple(p)] == [tuple(q) for _, *q in sorted(others)[:5]]
+
+
 def test_smote_properties(spark):
     rows = _model_rows(spark)
     out = dm.smote(rows).collect()
