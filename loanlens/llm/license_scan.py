@@ -1,10 +1,10 @@
 """Find licence notices in texts with a positional index of rare licence words.
 
-The index holds where each content word stands in the notices below. Of every text, the licence
-words that fewest documents contain are looked up. Words of one notice that stand as far apart in
-the text as in the notice point to the same start, and a start that enough words agree on is a
-match, if the text also has the notice's key phrase. Short names of licences are found as phrases.
-All of it is DataFrame functions.
+The index holds where each content word stands in the notices below. For every notice whose key
+phrase a text has, those of the notice's words in the text that fewest documents contain are looked
+up. Words that stand as far apart in the text as in the notice point to the same start, and a start
+that enough words agree on is a match. Short names of licences are found as phrases. All of it is
+DataFrame functions.
 """
 
 from __future__ import annotations
@@ -111,13 +111,15 @@ def scan_licenses(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "t
     )
     rows = saved(rows, "license-words")
 
-    weights = F.create_map(*[F.lit(x) for pair in rarity.items() for x in pair])
-    ranked = F.array_sort(F.transform(F.array_distinct("hits.word"), lambda w: F.struct((-F.coalesce(weights[w], F.lit(0.0))).alias("rarity"), w.alias("word"))))
-    looked_up = rows.filter(F.exists("phrases", lambda p: p.isNotNull())).withColumn("rarest", F.slice(ranked, 1, RAREST))
-    looked_up = looked_up.select("row", "phrases", "rarest", F.explode("hits").alias("hit")).filter(F.array_contains("rarest.word", F.col("hit.word")))
-    index = F.broadcast(_index(spark))
-    votes = looked_up.join(index, F.col("hit.word") == F.col("word")).filter(F.array_contains("phrases", F.col("notice")))
-    starts = votes.groupBy("row", "notice", "label", (F.col("hit.at") - F.col("stands_at")).alias("start")).agg(F.countDistinct("word").alias("agree"))
+    # Each notice has its own rarest words, so that neither other notices nor the rest of a long text crowd them out.
+    by_rarity = sorted(rarity, key=lambda w: (-rarity[w], w))
+    own_words = F.array(*[F.array(*[F.lit(w) for w in by_rarity if w in wording.split()]) for _, _, wording in NOTICES])
+    looked_up = rows.select("row", "hits", F.explode(F.array_compact("phrases")).alias("notice"))
+    looked_up = looked_up.withColumn("rarest", F.slice(F.array_intersect(F.get(own_words, F.col("notice")), F.col("hits.word")), 1, RAREST))
+    looked_up = looked_up.select("row", "notice", "rarest", F.explode("hits").alias("hit")).filter(F.array_contains("rarest", F.col("hit.word")))
+    looked_up = looked_up.select("row", "notice", F.col("hit.word").alias("word"), F.col("hit.at").alias("at"))
+    votes = looked_up.join(F.broadcast(_index(spark)), ["notice", "word"])
+    starts = votes.groupBy("row", "notice", "label", (F.col("at") - F.col("stands_at")).alias("start")).agg(F.countDistinct("word").alias("agree"))
     sizes = _index(spark).groupBy("notice").agg(F.least(F.countDistinct("word"), F.lit(RAREST)).alias("most"))
     share = F.least(F.col("agree") / F.col("most"), F.lit(1.0))
     matched = starts.join(F.broadcast(sizes), "notice").withColumn("share", share).filter(F.col("share") >= AGREEING)

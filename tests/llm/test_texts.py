@@ -187,6 +187,16 @@ def test_licenses_named_and_quoted(spark):
     assert license_scan.scan_licenses(_docs(spark, [("x", None, None)]).filter("false")).count() == 0
 
 
+def test_licenses_quoted_together_and_in_long_texts(spark):
+    """Every pair of notices in one text, and every notice in a text that has all licence words elsewhere."""
+    notices = [(label, wording) for label, _, wording in license_scan.NOTICES]
+    rows = [({a, b}, f"{first}. river stone. {second}") for n, (a, first) in enumerate(notices) for b, second in notices[n + 1 :]]
+    every_word = " river ".join(sorted({w for _, wording in notices for w in wording.split()}))
+    rows += [({label}, f"{every_word}. {wording}. {every_word}") for label, wording in notices]
+    found = license_scan.scan_licenses(_docs(spark, [(text, None, None) for _, text in rows])).collect()
+    assert {r.doc_id: r.labels for r in found} == {i: ",".join(sorted(labels)) for i, (labels, _) in enumerate(rows)}
+
+
 def test_mix_meets_its_targets_and_repeats(spark):
     rng = np.random.default_rng(8)
     sizes = {"a": 900, "b": 60, "c": 300, None: 100}
