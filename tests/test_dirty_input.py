@@ -9,6 +9,8 @@ import shutil
 import tempfile
 import zipfile
 
+import pytest
+
 from conftest import data_dir, rows_of
 from loanlens.operators import default_model, quality
 from loanlens.plans import ingest, reports
@@ -27,27 +29,56 @@ def test_long_quoted_fields_parse(spark):
     assert rows[0].loan_id == 'a"b,' * 20_000
 
 
-def _archive(members: dict[str, str], damage: str | None = None) -> bytes:
+def _archive(members: dict[str, str], damage: str | None = None, packing: int = zipfile.ZIP_STORED) -> bytes:
     out = io.BytesIO()
-    with zipfile.ZipFile(out, "w") as z:
+    with zipfile.ZipFile(out, "w", packing) as z:
         for name, text in members.items():
             z.writestr(name, text)
     made = out.getvalue()
     return made.replace(damage.encode(), damage.upper().encode(), 1) if damage else made
 
 
+def _sent(spark, *archives_sent: tuple[str, bytes]):
+    rows = [(name, dt.datetime(2025, 1, 3 + i), len(c), c) for i, (name, c) in enumerate(archives_sent)]
+    return spark.createDataFrame(rows, ARCHIVE_SCHEMA)
+
+
 def test_damaged_members_are_set_aside(spark):
-    """Archives made up for this test; the newer delivery of the day has a damaged member."""
+    """Archives made up for this test; the newer delivery of the day has a damaged member, and still counts."""
     header = "borrower_id\n"
-    sent = [
+    table = _sent(
+        spark,
         ("delivery_2025-01-02_1.zip", _archive({"a.csv": header + LINE.format("old"), "B.CSV": header + LINE.format("no data")})),
-        ("delivery_2025-01-02_1_r2.zip", _archive({"a.csv": header + LINE.format("new")}, damage="new")),
-    ]
-    table = spark.createDataFrame([(name, dt.datetime(2025, 1, 3 + i), len(c), c) for i, (name, c) in enumerate(sent)], ARCHIVE_SCHEMA)
+        ("delivery_2025-01-02_1_r2.zip", _archive({"a.csv": f"damaged_header\n{LINE.format('new')}", "b.csv": header + LINE.format("whole")}, damage="damaged_header")),
+    )
     rows, unreadable, bad = archives.ingest_archives(table)
-    assert [r.loan_id for r in rows.collect()] == ["old"]
+    assert sorted(r.loan_id for r in rows.collect()) == ["new", "whole"]
     assert unreadable.count() == 0
-    assert ("delivery_2025-01-02_1_r2.zip", "a.csv", 0, "damaged_member") in {(r.archive_name, r.member, r.line_no, r.reason) for r in bad.collect()}
+    assert [("delivery_2025-01-02_1_r2.zip", "a.csv", 0, "damaged_member")] == [(r.archive_name, r.member, r.line_no, r.reason) for r in bad.collect()]
+
+
+def test_one_bad_byte_costs_one_line(spark):
+    """The only delivery of a day, made up for this test: a line that isn't UTF-8, with the checksum right."""
+    out = io.BytesIO()
+    with zipfile.ZipFile(out, "w") as z:
+        z.writestr("a.csv", "\n".join(["borrower_id", *(LINE.format(n) for n in ("one", "tw\xf6", "three"))]).encode("latin-1"))
+    rows, _, bad = archives.ingest_archives(_sent(spark, ("delivery_2025-01-02_1.zip", out.getvalue())))
+    assert sorted(r.loan_id for r in rows.collect()) == ["one", "three"]
+    assert [(r.line_no, r.reason, "tw\ufffd" in r.line) for r in bad.collect()] == [(3, "bad_encoding", True)]
+
+
+def test_lines_before_a_break_are_kept():
+    """A packed member whose last part is overwritten, made up for this test."""
+    lines = [LINE.format(n * 7919 % 10_007) for n in range(9000)]
+    made = bytearray(_archive({"a.csv": "\n".join(lines)}, packing=zipfile.ZIP_DEFLATED))
+    packed = zipfile.ZipFile(io.BytesIO(made)).infolist()[0].compress_size
+    made[packed * 3 // 4 : packed * 3 // 4 + 400] = b"\xff" * 400
+    found = []
+    with zipfile.ZipFile(io.BytesIO(made)) as z, pytest.raises(archives.DAMAGE):
+        for line, _ in archives._member_lines(z, z.infolist()[0]):
+            found.append(line)
+    same = next((i for i, (a, b) in enumerate(zip(found, lines)) if a != b), len(found))
+    assert same > 6000
 
 
 def test_summary_keeps_columns_without_values(spark):
