@@ -22,14 +22,23 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str)
     return told.filter((F.col(f"{found}.lang_pred") != "und") & (F.col(f"{found}.score") >= 0.5)).select(*docs.columns)
 
 
-def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of every group of near copies.
+def _numbered(docs: DataFrame) -> tuple[DataFrame, str]:
+    """``docs`` with a number of its own for every row, and that column's name.
 
-    Rows that repeat an id share its fate, and rows without an id stay.
+    Ids may repeat or be missing. The rows are written with their numbers, which another pass could deal out differently.
     """
-    groups = simhash.near_duplicates(docs, shingle_words=4, max_distance=4)
-    dropped = groups.filter(F.col("doc_id") != F.col("component_id")).select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    row = free_name(docs.columns, "row")
+    return saved(docs.withColumn(row, F.monotonically_increasing_id()), "numbered"), row
+
+
+def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Keep one document of every group of near copies: that with the smallest id, one without an id last."""
+    numbered, row = _numbered(docs)
+    # Among equal ids, the text decides before the row number does, so that reruns agree.
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id").alias("doc_id"), F.xxhash64("text").alias("text"), F.col(row).alias("row"))
+    groups = simhash.near_duplicates(numbered.select(key.alias("key"), "text"), id_col="key", shingle_words=4, max_distance=4)
+    dropped = groups.filter(F.col("key.row") != F.col("component_id.row")).select(F.col("key.row").alias(row))
+    return numbered.join(dropped, row, "left_anti").select(*docs.columns)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -39,15 +48,12 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Take every document as often as the mix of sources does: not at all, or up to three times.
-
-    Rows that share an id, or have none, are taken as often as the one of them taken most.
-    """
-    mix = source_mixing.mix_sources(docs).filter("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("copies"))
-    chosen, turn = free_name(docs.columns, "chosen"), free_name(docs.columns, "turn")
-    copies = mix.select(F.col("doc_id").alias(chosen), F.sequence(F.lit(1), "copies").alias(turn))
-    taken = docs.join(copies, F.col("doc_id").eqNullSafe(F.col(chosen)))
-    return taken.withColumn(turn, F.explode(turn)).select(*docs.columns)
+    """Take every document as often as the mix of sources does: not at all, or up to three times."""
+    numbered, row = _numbered(docs)
+    mix = source_mixing.mix_sources(numbered, id_col=row, shuffle_by=("doc_id", "text")).filter("copies > 0")
+    turn = free_name(numbered.columns, "turn")
+    copies = mix.select(row, F.sequence(F.lit(1), "copies").alias(turn))
+    return numbered.join(copies, row).withColumn(turn, F.explode(turn)).select(*docs.columns)
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

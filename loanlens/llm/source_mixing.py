@@ -43,16 +43,19 @@ def source_targets(sources: DataFrame, max_passes: int = 3) -> DataFrame:
     return rated.select("source", "source_size", F.least(cap.cast("double"), level * F.col("weight")).alias("target"))
 
 
-def mix_sources(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", max_passes: int = 3, seed: int = 7) -> DataFrame:
+def mix_sources(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", max_passes: int = 3, seed: int = 7,
+                shuffle_by: tuple[str, ...] = ()) -> DataFrame:
     """``(<id_col>, size, source_size, target, taken, copies)`` for every row of ``docs``.
 
     ``copies`` is how often the mix holds the document, whole each time, and ``taken`` the words
     that makes. A source ends within about half a document of its target. Null sources form one
     source; null and wordless texts have size 0 and aren't taken. The order depends only on the
-    ids and ``seed``, so reruns agree. An empty table gives an empty result.
+    ids and ``seed``, so reruns agree; with ``shuffle_by``, these columns take the place of the ids,
+    which then only part equals. An empty table gives an empty result.
     """
-    rows = docs.select(F.col(id_col).alias("id"), F.col(source_col).cast("string").alias("source"), word_count(F.col(text_col)).alias("size"))
-    rows = saved(rows.withColumn("turn", F.xxhash64(F.lit(seed), "id")), "sizes")
+    turn = F.xxhash64(F.lit(seed), *(shuffle_by or (id_col,)))
+    rows = docs.select(F.col(id_col).alias("id"), F.col(source_col).cast("string").alias("source"), word_count(F.col(text_col)).alias("size"), turn.alias("turn"))
+    rows = saved(rows, "sizes")
     targets = source_targets(rows.groupBy("source").agg(F.sum("size").alias("source_size")), max_passes)
     queued = running_sums(rows, ["source"], [F.col("turn").asc(), F.col("id").asc(), F.col("size").asc()], ["size"])
     targets = targets.withColumnRenamed("source", "name")

@@ -11,6 +11,26 @@ import corpus_pipeline
 TONGUES = {"one": "kalo mitu sera nolu tame riko".split(), "two": "wisten kjemp oldrig thorn gryft skawl".split()}
 
 
+SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, row string"
+
+
+def test_one_document_of_a_group_stays_whatever_its_id(spark):
+    rng = np.random.default_rng(2)
+    texts = [" ".join("".join(rng.choice(TONGUES["one"], 2)) for _ in range(60)) for _ in range(3)]
+    ids = [(7, 7, 9, None), (None, None, None), (5, 5)]
+    docs = spark.createDataFrame([(i, t, "one", "web", 0, "x") for own, t in zip(ids, texts) for i in own], SCHEMA).repartition(3)
+    kept = corpus_pipeline.drop_near_copies(spark, docs, "").collect()
+    assert {r.text: r.doc_id for r in kept} == dict(zip(texts, (7, None, 5))) and len(kept) == 3
+
+
+def test_mix_meets_its_targets_without_ids(spark):
+    rng = np.random.default_rng(3)
+    rows = [(None, " ".join(rng.choice(TONGUES["one"], 20)), "one", source, 0, "x") for source, n in (("a", 300), ("b", 100), ("c", 40)) for _ in range(n)]
+    mixed = corpus_pipeline.mix_sources(spark, spark.createDataFrame(rows, SCHEMA), "").groupBy("source").count().collect()
+    # Weights 1, 2 and 3 share 440 documents; c stops at three passes, and a and b share the rest.
+    assert all(abs(r["count"] - {"a": 320 / 3, "b": 640 / 3, "c": 120}[r.source]) <= 1 for r in mixed) and len(mixed) == 3
+
+
 def test_all_stages(spark):
     rng = np.random.default_rng(1)
     rows = []
