@@ -30,8 +30,8 @@ CLUE = re.compile(r"[0-9@]")
 AROUND = 48
 WORD = re.compile(r"\S+")
 EDGES = ".,;:!?\"'<>[]{}*#$%&"
-#: Words that a span may hold.
-MOST_WORDS = 4
+#: Words that a span may hold: phone numbers are written in up to about eight groups.
+MOST_WORDS = 8
 SAMPLE_TEXTS = 2000
 
 Span = tuple[int, int, int]

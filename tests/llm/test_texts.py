@@ -170,6 +170,15 @@ def test_personal_data_adds_numbers_that_no_pattern_covers(spark):
     assert base == [] and [s[:2] for s in spans] == [(12, 3)]
 
 
+def test_personal_data_finds_numbers_in_many_groups(spark):
+    """Made-up phone numbers in five groups: with a plus sign to learn from, then without one."""
+    rng = np.random.default_rng(9)
+    texts = [f"{_prose(rng, 8)} phone +1 23 45 67 8{n:02d} {_prose(rng, 5)} {n} {rng.choice(WORDS)}" for n in range(80)]
+    weights = personal_data.train(_docs(spark, [(t, None, None) for t in texts]))
+    text = "river phone 01 23 45 67 89 stone garden"
+    assert personal_data.find_spans(text, weights) == ([], [(12, 3, 26)])
+
+
 def test_licenses_named_and_quoted(spark):
     mit = next(wording for label, _, wording in license_scan.NOTICES if label == "mit")
     texts = ["Under the MIT License, or the mit-license; Apache License", "CC BY 4.0", "accby", f"Notice: {mit.capitalize()}. The end", "permission is hereby granted free of charge, they said",
