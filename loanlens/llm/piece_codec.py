@@ -3,6 +3,7 @@
 The best split of a word is the one with the highest sum of piece scores. Words that start alike
 share that work: the distinct words of a batch are sorted, which is the order of a walk through
 their trie, and each word goes on from the forward scores of the prefix it shares with the last.
+Memory grows in proportion to a word's length, so texts without spaces need no special care.
 """
 
 from __future__ import annotations
@@ -25,6 +26,8 @@ from loanlens.session import ship_package
 MARKED_WORD = re.compile(" *[^ ]+| +")
 TEXTS_AT_ONCE = 512
 REMEMBERED_WORDS = 200_000
+#: Words share the work on their first characters, up to this many. Longer words are not remembered either.
+SHARED_CHARS = 64
 NOWHERE = (None, None, b"")
 
 
@@ -75,32 +78,41 @@ class Pieces:
     def split_words(self, words: set[str]) -> dict[str, bytes]:
         """The ids of each word's best split, as 32-bit numbers."""
         out, last, root, unknown = {}, "", self.root, self.unknown
-        # For each length of prefix: the score and ids of its best split, and the pieces begun but not ended.
-        best, split, begun = [0.0], [b""], [[]]
+        # For each length of prefix: the score of its best split, and where that split's last piece starts and which it is.
+        best, starts, pieces = array("d", [0.0]), array("q", [0]), [b""]
+        # Pieces begun but not ended, for short prefixes only, so that long words take little memory.
+        begun = [[]]
         for word in sorted(words):
-            shared, most = 0, min(len(last), len(word))
+            shared, most = 0, min(len(last), len(word), SHARED_CHARS)
             while shared < most and last[shared] == word[shared]:
                 shared += 1
-            del best[shared + 1 :], split[shared + 1 :], begun[shared + 1 :]
-            for char in word[shared:]:
-                going, here, before = [], best[-1], split[-1]
-                nodes, score, ids = root.get(char, NOWHERE)
+            del best[shared + 1 :], starts[shared + 1 :], pieces[shared + 1 :], begun[shared + 1 :]
+            open_pieces = begun[-1]
+            for at, char in enumerate(word[shared:], shared):
+                going, here = [], best[-1]
+                nodes, score, piece = root.get(char, NOWHERE)
                 if nodes:
-                    going.append((here, before, nodes))
+                    going.append((here, at, nodes))
                 # A character that is no piece itself can still stand alone, as bytes.
-                top = here + (unknown if score is None else score)
-                ids = before + (self.as_bytes(char) if score is None else ids)
-                for base, start, nodes in begun[-1]:
+                top, start, chosen = here + (unknown if score is None else score), at, self.as_bytes(char) if score is None else piece
+                for base, begin, nodes in open_pieces:
                     if node := nodes.get(char):
                         nodes, score, piece = node
                         if nodes:
-                            going.append((base, start, nodes))
+                            going.append((base, begin, nodes))
                         if score is not None and base + score > top:
-                            top, ids = base + score, start + piece
+                            top, start, chosen = base + score, begin, piece
                 best.append(top)
-                split.append(ids)
-                begun.append(going)
-            out[word], last = split[-1], word
+                starts.append(start)
+                pieces.append(chosen)
+                open_pieces = going
+                if at < SHARED_CHARS:
+                    begun.append(going)
+            split, end = [], len(word)
+            while end:
+                split.append(pieces[end])
+                end = starts[end]
+            out[word], last = b"".join(reversed(split)), word
         return out
 
     def as_bytes(self, char: str) -> bytes:
@@ -115,7 +127,10 @@ class Pieces:
             self.known = {w: self.known[w] for w in set(chain.from_iterable(words)) & self.known.keys()}
         self.known |= ids
         known = self.known.__getitem__
-        return [np.frombuffer(b"".join(map(known, w)), dtype=np.int32) for w in words]
+        coded = [np.frombuffer(b"".join(map(known, w)), dtype=np.int32) for w in words]
+        for word in [w for w in ids if len(w) > SHARED_CHARS]:
+            del self.known[word]
+        return coded
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of the ids, without the leading space."""

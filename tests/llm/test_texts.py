@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -94,6 +95,18 @@ def test_pieces_round_trip_and_have_the_best_score(spark):
             assert sum(scores[i] for i in r.ids) == pytest.approx(_best_score(pieces, " " + r.text))
 
 
+def test_long_words_take_memory_in_proportion():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as f:
+        pieces = piece_codec.Pieces(f.read())
+    text = "".join(np.random.default_rng(9).choice([*"abcdefghijklmnopqrstuvwxyz0123456789+/", "漢", "字"], 1_000_000))
+    tracemalloc.start()
+    ids = pieces.encode([text, text[:100] + "x", "short"])
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert [pieces.decode(i) for i in ids] == [text, text[:100] + "x", "short"]
+    assert peak < 500e6 and set(pieces.known) == {"short"}
+
+
 def test_languages_of_held_out_texts(spark):
     rng = np.random.default_rng(5)
     tongues = {"one": "ka lo mi tura sen".split(), "two": "ƒo øre wist kjem ålt".split(), "three": "zza quil phon eux oit".split()}
