@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanlens.operators.cleaning import clean_snapshots
@@ -43,6 +43,15 @@ def loan_day_panel(raw: DataFrame) -> DataFrame:
     )
 
 
+def days_until_late(more_than: int) -> Column:
+    """Days from a panel row to its loan's next one that is more than ``more_than`` days past term; null if there is none.
+
+    A running minimum from the loan's last day backwards, so days are never joined with later days.
+    """
+    later = Window.partitionBy("loan_id").orderBy(F.desc("report_date")).rowsBetween(Window.unboundedPreceding, -1)
+    return F.date_diff(F.min(F.when(F.col("delayed_days") > more_than, F.col("report_date"))).over(later), "report_date")
+
+
 def delinquency_roll_rates(panel: DataFrame) -> DataFrame:
     """Share of loans that move from one delinquency bucket to another by the next week.
 

@@ -44,4 +44,14 @@ FEED_SCHEMA = T.StructType(
     ]
 )
 
+DISBURSEMENT_SCHEMA = T.StructType(
+    [
+        T.StructField("disbursement_id", T.LongType(), False),
+        T.StructField("loan_id", T.StringType(), False),
+        T.StructField("kind", T.StringType(), False),
+        T.StructField("amount", T.DoubleType(), False),
+        T.StructField("paid_out_at", T.TimestampNTZType(), False),
+    ]
+)
+
 CSV_HEADER = ",".join(SNAPSHOT_COLUMNS)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanlens.schema import ARCHIVE_SCHEMA, FEED_SCHEMA, RAW_SCHEMA
+from loanlens.schema import ARCHIVE_SCHEMA, DISBURSEMENT_SCHEMA, FEED_SCHEMA, RAW_SCHEMA
 
 
 def read_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -20,3 +20,8 @@ def read_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
 def read_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Received live-feed lines (``snapshot_feed``) as a batch table."""
     return spark.read.schema(FEED_SCHEMA).parquet(f"{tables_dir.rstrip('/')}/snapshot_feed.parquet")
+
+
+def read_disbursements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The payout ledger (``loan_disbursements``), one row per booking."""
+    return spark.read.schema(DISBURSEMENT_SCHEMA).parquet(f"{tables_dir.rstrip('/')}/loan_disbursements.parquet")

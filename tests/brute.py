@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import io
 import re
 import zipfile
@@ -68,6 +69,15 @@ def parse_line(line: str):
     return out
 
 
+def parse_date(text: str | None):
+    """Date of a ``YYYY-MM-DD`` text with or without a time of day, or None."""
+    if text and re.fullmatch(r"\d{4}-\d\d-\d\d( ([01]\d|2[0-3]):[0-5]\d:[0-5]\d)?", text):
+        try:
+            return dt.date.fromisoformat(text[:10])
+        except ValueError:
+            return None
+
+
 def archive_lines(content: bytes):
     """(member, line_no, line) of every .csv member, or None for an unreadable archive."""
     try:

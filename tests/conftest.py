@@ -10,7 +10,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ["loan_snapshots", "snapshot_archives", "snapshot_feed"]
+TABLES = ["loan_snapshots", "snapshot_archives", "snapshot_feed", "loan_disbursements"]
 
 
 def data_dir(scale: str) -> str:
