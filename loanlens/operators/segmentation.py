@@ -1,18 +1,17 @@
 """Segmenting snapshot rows: standardised features, Gaussian mixture, k-means, profiles.
 
-Model fitting uses Spark MLlib, which aggregates sufficient statistics across executors on
-every iteration; the fitted centres or components (four of each) are the only things
-brought to the driver, to number the segments.
+The models are fitted by :mod:`loanlens.operators.clustering`. Only centres or components, four of
+each per start, come to the driver.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import GaussianMixture, KMeans
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from loanlens.functions import parse_date_text
+from loanlens.operators import clustering
 from loanlens.operators.ranking import exact_percentiles
 from loanlens.operators.risk import modal_value
 
@@ -60,64 +59,58 @@ def feature_rows(flags: DataFrame) -> DataFrame:
     return standardize(usable, SEGMENT_FEATURES)
 
 
-def _vectors(df: DataFrame, cols: list[str], out: str = "features") -> DataFrame:
-    return VectorAssembler(inputCols=cols, outputCol=out).transform(df)
+def _added(rows: DataFrame, **cols: Column) -> DataFrame:
+    return rows.select(*rows.columns, *[c.alias(n) for n, c in cols.items()])
 
 
-def _jitter(key_cols: list[str], seed: int, salt: str, scale: float) -> Column:
-    h = F.xxhash64(F.lit(seed), F.lit(salt), *[F.col(c) for c in key_cols])
-    u = (F.pmod(h, F.lit(1 << 30)).cast("double") + 0.5) / float(1 << 30)
-    return (u - 0.5) * (scale * 12**0.5)
-
-
-def gmm_clusters(rows: DataFrame, *, k: int = 4, seed: int = 42, max_iter: int = 300, jitter: float = 1e-3,
+def gmm_clusters(rows: DataFrame, *, k: int = 4, starts: int = 10, seed: int = 42, max_iter: int = 300, tol: float = 1e-5,
                  key_cols: tuple[str, ...] = ("loan_id", "report_date_local")) -> DataFrame:
     """Gaussian-mixture segments with posterior probabilities, numbered by mean z_balance.
 
-    The mixture is fitted on features with a tiny seeded jitter (std ``jitter``), which keeps
-    covariances of near-constant features invertible; rows are scored without it.
-    Adds ``cluster`` and ``cluster_prob_0`` .. ``cluster_prob_{k-1}``.
+    The mixture is fitted from every different result of ``starts`` k-means runs, and the most likely
+    one is kept. Adds ``cluster`` and ``cluster_prob_0`` .. ``cluster_prob_{k-1}``.
     """
     zs = list(SEGMENT_FEATURES)
-    jittered = rows.select(
-        *[(F.col(z) + _jitter(list(key_cols), seed, z, jitter)).alias(z) for z in zs]
-    )
-    train = _vectors(jittered, zs).select("features").persist()
-    model = GaussianMixture(k=k, seed=seed, maxIter=max_iter, tol=1e-6).fit(train)
-    train.unpersist()
-    means = [(i, float(row["mean"][0])) for i, row in enumerate(model.gaussiansDF.collect())]
-    order = [i for i, _ in sorted(means, key=lambda t: (t[1], t[0]))]
-    new_of_old = {old: new for new, old in enumerate(order)}
-    scored = model.transform(_vectors(rows, zs))
-    probs = vector_to_array("probability")
-    mapping = F.create_map(*[x for old, new in new_of_old.items() for x in (F.lit(old), F.lit(new))])
-    return scored.select(
-        *rows.columns,
-        mapping[F.col("prediction")].cast("int").alias("cluster"),
-        *[probs[old].alias(f"cluster_prob_{new}") for new, old in enumerate(order)],
-    )
-
-
-def kmeans_clusters(rows: DataFrame, *, k: int = 4, starts: int = 10, seed: int = 42, max_iter: int = 300) -> DataFrame:
+    if rows.isEmpty():
+        return _added(rows, cluster=F.lit(0), **{f"cluster_prob_{i}": F.lit(0.0) for i in range(k)})
+    points = clustering.seeded_points(rows, zs, list(key_cols), seed)
+    centres, _ = clustering.kmeans_optima(points, k=k, starts=starts, seed=seed, max_iter=max_iter)
+    weights, means, covs = clustering.mixture_optimum(points, clustering.distinct_optima(centres), max_iter=max_iter, tol=tol)
+    points.unpersist()
+    order = np.argsort(means[:, 0], kind="stable")
+    scored = _added(rows, _probs=clustering.memberships(zs, weights[order], means[order], covs[order]))
+    cluster = (F.array_position("_probs", F.array_max("_probs")) - 1).cast("int")
+    return scored.select(*rows.columns, cluster.alias("cluster"), *[F.col("_probs")[i].alias(f"cluster_prob_{i}") for i in range(k)])
+
+
+def kmeans_clusters(rows: DataFrame, *, k: int = 4, starts: int = 10, seed: int = 42, max_iter: int = 300,
+                    key_cols: tuple[str, ...] = ("loan_id", "report_date_local")) -> DataFrame:
     """K-means segments, best of ``starts`` seeded runs by within-cluster squared distance.
 
     Each run iterates until no centre moves (or ``max_iter``), so the kept result is a local
     optimum. Clusters are numbered by ascending centre z_balance. Adds ``cluster``.
     """
     zs = list(SEGMENT_FEATURES)
-    data = _vectors(rows, zs).persist()
-    best = None
-    for s in range(seed, seed + starts):
-        model = KMeans(k=k, seed=s, maxIter=max_iter, tol=0.0).fit(data.select("features"))
-        cost = model.summary.trainingCost
-        if best is None or cost < best[0]:
-            best = (cost, model)
-    model = best[1]
-    centres = [(i, float(c[0])) for i, c in enumerate(model.clusterCenters())]
-    order = [i for i, _ in sorted(centres, key=lambda t: (t[1], t[0]))]
-    mapping = F.create_map(*[x for new, old in enumerate(order) for x in (F.lit(old), F.lit(new))])
-    out = model.transform(data).select(*rows.columns, mapping[F.col("prediction")].cast("int").alias("cluster"))
-    return out
+    if rows.isEmpty():
+        return _added(rows, cluster=F.lit(0))
+    points = clustering.seeded_points(rows, zs, list(key_cols), seed)
+    best = clustering.kmeans_optima(points, k=k, starts=starts, seed=seed, max_iter=max_iter)[0][0]
+    points.unpersist()
+    return _added(rows, cluster=clustering.nearest_centre(zs, best[np.argsort(best[:, 0], kind="stable")]))
+
+
+def cluster_transitions(assigned: DataFrame) -> DataFrame:
+    """How often loans go from one segment to another, or stay, from one calendar week to the next.
+
+    A loan's segment of a week is that of its last day in it, the greatest if rows of that day differ.
+    """
+    day, loan = parse_date_text("report_date_local"), F.lower(F.trim("loan_id"))
+    days = assigned.select(loan.alias("loan_id"), day.alias("day"), "cluster").filter("loan_id != '' and day is not null")
+    weeks = days.groupBy("loan_id", F.date_trunc("week", "day").cast("date").alias("week")).agg(F.max(F.struct("day", "cluster"))["cluster"].alias("from_cluster"))
+    following = F.lead(F.struct("week", "from_cluster")).over(Window.partitionBy("loan_id").orderBy("week"))
+    moves = weeks.withColumn("next", following).filter(F.col("next.week") == F.date_add("week", 7))
+    counts = moves.groupBy("from_cluster", F.col("next.from_cluster").alias("to_cluster")).agg(F.count(F.lit(1)).alias("n_moves"))
+    return counts.withColumn("share", F.col("n_moves") / F.sum("n_moves").over(Window.partitionBy("from_cluster")))
 
 
 def cluster_profile(assigned: DataFrame, *, delay_days: int = 10) -> DataFrame:

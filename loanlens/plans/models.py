@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from loanlens.operators import default_model as dm
 from loanlens.operators import risk, segmentation
 from loanlens.plans import sqlparts as S
-from loanlens.session import new_table, table_path, unique_name
-from loanlens.sources.tables import read_snapshots
+from loanlens.session import kept_table, new_table, table_path, unique_name
+from loanlens.sources.tables import read_snapshots, snapshots_path
 
 _RAW_FEATURES = ["loan_id", "report_date_local", "outstanding_balance", "loan_duration", "delayed_days"]
 
@@ -23,17 +23,23 @@ def feature_standardization(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _features(spark, tables_dir).select(*_RAW_FEATURES, "z_balance", "z_duration", "z_delay")
 
 
+def _mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every feature row with its mixture segment, fitted once for each state of the snapshot table."""
+    return kept_table(spark, "mixture_segments", snapshots_path(tables_dir), lambda: segmentation.gmm_clusters(_features(spark, tables_dir)))
+
+
 def gmm_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return segmentation.gmm_clusters(_features(spark, tables_dir)).select(*_RAW_FEATURES, "cluster")
+    return _mixture(spark, tables_dir).select(*_RAW_FEATURES, "cluster")
 
 
 def gmm_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
     probs = [f"cluster_prob_{i}" for i in range(4)]
-    return segmentation.gmm_clusters(_features(spark, tables_dir)).select("loan_id", "report_date_local", "cluster", *probs)
+    return _mixture(spark, tables_dir).select("loan_id", "report_date_local", "cluster", *probs)
 
 
 def _kmeans(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return segmentation.kmeans_clusters(_features(spark, tables_dir))
+    """Every feature row with its k-means segment, fitted once for each state of the snapshot table."""
+    return kept_table(spark, "kmeans_segments", snapshots_path(tables_dir), lambda: segmentation.kmeans_clusters(_features(spark, tables_dir)))
 
 
 def kmeans_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -53,9 +59,13 @@ def riskiest_cluster(spark: SparkSession, tables_dir: str) -> DataFrame:
     return segmentation.riskiest_cluster(segmentation.cluster_profile(_kmeans(spark, tables_dir)))
 
 
+def cluster_transition_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return segmentation.cluster_transitions(_kmeans(spark, tables_dir))
+
+
 def gmm_cluster_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Profile of the mixture segments."""
-    return segmentation.cluster_profile(segmentation.gmm_clusters(_features(spark, tables_dir)))
+    return segmentation.cluster_profile(_mixture(spark, tables_dir))
 
 
 # Probability of default.

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -59,6 +61,25 @@ def exists(spark: SparkSession, path: str) -> bool:
     return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(place)
 
 
+def kept_table(spark: SparkSession, name: str, source: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """The table ``name`` made from the parquet table ``source``: built and written once for each state of that table.
+
+    The state is the source's files with their total size and the newest change of its path, so new
+    or rewritten data get a result of their own. A result counts once it is complete, and none is deleted.
+    """
+    jvm = spark.sparkContext._jvm
+    place = jvm.org.apache.hadoop.fs.Path(source)
+    fs = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    state = [source, fs.getContentSummary(place).getLength(), fs.getFileStatus(place).getModificationTime(), *sorted(spark.read.parquet(source).inputFiles())]
+    folder = f"{table_path(spark, name)}/{hashlib.md5(repr(state).encode()).hexdigest()}"
+    if exists(spark, folder):
+        folder_fs = jvm.org.apache.hadoop.fs.Path(folder).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        for run in sorted(s.getPath().toString() for s in folder_fs.listStatus(jvm.org.apache.hadoop.fs.Path(folder))):
+            if exists(spark, f"{run}/_SUCCESS"):
+                return spark.read.parquet(run)
+    return write_table(build(), f"{folder}/{unique_name('run')}", mode="errorifexists")
+
+
 def unique_name(prefix: str) -> str:
     """A fresh name for scratch output of one run."""
     return f"{prefix}-{os.getpid()}-{uuid.uuid4().hex[:12]}"

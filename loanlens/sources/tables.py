@@ -7,9 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from loanlens.schema import ARCHIVE_SCHEMA, DISBURSEMENT_SCHEMA, FEED_SCHEMA, RAW_SCHEMA
 
 
+def snapshots_path(tables_dir: str) -> str:
+    return f"{tables_dir.rstrip('/')}/loan_snapshots.parquet"
+
+
 def read_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw daily loan snapshots (``loan_snapshots``), with the declared schema."""
-    return spark.read.schema(RAW_SCHEMA).parquet(f"{tables_dir.rstrip('/')}/loan_snapshots.parquet")
+    return spark.read.schema(RAW_SCHEMA).parquet(snapshots_path(tables_dir))
 
 
 def read_archives(spark: SparkSession, tables_dir: str) -> DataFrame:

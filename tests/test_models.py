@@ -41,6 +41,35 @@ def test_gmm_recovers_planted_groups(spark):
         assert r.cluster == int(np.argmax(probs))
 
 
+@pytest.mark.parametrize("seed", range(5, 12))
+def test_gmm_finds_groups_in_many_layouts(spark, seed):
+    rng = np.random.default_rng(seed)
+    centres = rng.uniform(-10, 10, (4, 3))
+    while min(np.linalg.norm(a - b) for i, a in enumerate(centres) for b in centres[:i]) <= 6:
+        centres = rng.uniform(-10, 10, (4, 3))
+    group = rng.choice(4, 1200, p=[0.55, 0.25, 0.15, 0.05])
+    x = centres[group] + rng.normal(0, 0.5, (1200, 3)) * ([1, 3, 0.3] if seed % 2 else 1)
+    x = (x - x.mean(axis=0)) / x.std(axis=0)
+    rows = spark.createDataFrame([(str(i), "", *map(float, p), int(g)) for i, (p, g) in enumerate(zip(x, group))],
+                                 "loan_id string, report_date_local string, z_balance double, z_duration double, z_delay double, g int")
+    assert _agreement(seg.gmm_clusters(rows).collect()) >= 0.95
+
+
+def test_clusters_of_few_or_equal_rows(spark):
+    rows = _groups(spark, per=1)
+    for some in (rows.limit(0), rows.limit(2), rows.limit(1).union(rows.limit(1)), rows.withColumns({c: F.lit(0.0) for c in seg.SEGMENT_FEATURES})):
+        n = some.count()
+        assert seg.kmeans_clusters(some).filter("cluster between 0 and 3").count() == n
+        assert seg.gmm_clusters(some).filter("abs(cluster_prob_0 + cluster_prob_1 + cluster_prob_2 + cluster_prob_3 - 1) < 1e-6").count() == n
+
+
+def test_cluster_transitions(spark):
+    rows = [(" A", "2025-01-06", 0), ("a", "2025-01-12", 1), ("a", "2025-01-12 10:00:00", 2), ("a", "2025-01-13", 2), ("a", "2025-01-20", 0), ("a", "2025-02-03", 1),
+            ("b", "2025-01-19", 2), ("b", "2025-01-20", 2), ("", "2025-01-06", 3), ("", "2025-01-13", 3), (None, "2025-01-13", 3), ("c", "soon", 3)]
+    found = seg.cluster_transitions(spark.createDataFrame(rows, "loan_id string, report_date_local string, cluster int")).collect()
+    assert sorted(map(tuple, found)) == [(2, 0, 1, pytest.approx(1 / 3)), (2, 2, 2, pytest.approx(2 / 3))]
+
+
 def test_kmeans_is_a_local_optimum(spark):
     out = seg.kmeans_clusters(_groups(spark)).collect()
     assert _agreement(out) >= 0.95
