@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanlens.llm import (
-    language_id, license_scan, personal_data, piece_codec, simhash, source_mixing, toxicity, vector_dedup, vector_search, warc,
+    language_id, license_scan, personal_data, piece_codec, simhash, source_mixing, token_files, toxicity, vector_dedup, vector_search, warc,
 )
 from loanlens.llm.common import in_fold, read
 
@@ -78,6 +78,16 @@ def found_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select("doc_id", *counts, F.sha2(F.col("found.base").cast("binary"), 256).alias("base_sha256"), "found.spans")
 
 
+def token_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the token ids of all documents as Arrow files, read them back, and list where each document lies.
+
+    The vocabulary is ``byte_bpe_50k.json`` in the folder that TOKENIZER_DIR names.
+    """
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    files = token_files.write_sequences(read(spark, tables_dir, "documents"), token_files.token_folder(spark), vocabulary)
+    return token_files.read_documents(files, ["doc_id", "start", "n_tokens", "ids_crc32"])
+
+
 def license_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The licences that each document names or quotes, and where."""
     return license_scan.scan_licenses(read(spark, tables_dir, "documents"))
