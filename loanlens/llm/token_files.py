@@ -28,7 +28,8 @@ from loanlens.session import checkpoint_root, ship_package, unique_name
 
 #: Sequences in a batch of a file.
 BATCH_SEQUENCES = 512
-REMEMBERED_WORDS = 500_000
+#: Words encoded as lines of one text.
+LINES = 256
 #: White space by Unicode. Where a space has some on both sides, or stands after some at the end, a token can hold several.
 SPACE = r"[\x09-\x0D \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
 SPACE_RUN = f"{SPACE} ({SPACE}|$)"
@@ -36,10 +37,11 @@ NEXT_WORD = re.compile(r" (?=\S)")
 
 
 class Encoder:
-    """A tokenizer that remembers the ids of words.
+    """A tokenizer that encodes each different word of a batch once.
 
     Byte-level vocabularies never join a word with what follows the next single space, so texts are
-    cut there, and each different word is encoded once. Other vocabularies get whole texts.
+    cut there. The different words are then encoded as lines of a few long texts, which no token
+    crosses either. Other vocabularies get whole texts.
     """
 
     def __init__(self, vocabulary: str):
@@ -47,29 +49,36 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self.tokenizer, rules = Tokenizer.from_str(vocabulary), json.loads(vocabulary)
-        before = rules.get("pre_tokenizer") or {}
+        before, added = rules.get("pre_tokenizer") or {}, rules["added_tokens"]
         self.by_word = before.get("type") == "ByteLevel" and before.get("use_regex", True) and not before["add_prefix_space"] and not rules.get("normalizer")
-        self.by_word &= not any(" " in t["content"] or t["lstrip"] or t["rstrip"] for t in rules["added_tokens"])
+        self.by_word &= not any(" " in t["content"] or t["lstrip"] or t["rstrip"] for t in added)
+        self.added, self.line_end = [t["content"] for t in added], self.tokenizer.token_to_id("Ċ")
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-        self.known: dict[str, bytes] = {}
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, dtype=self.dtype).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def _words(self, words: list[str]) -> list[bytes]:
-        new = [w for w in words if w not in self.known]
-        if len(self.known) + len(new) > REMEMBERED_WORDS:
-            self.known = {w: self.known[w] for w in words if w in self.known}
-        self.known.update(zip(new, self._encode(new)))
-        found = [self.known[w] for w in words]
-        for w in new:
-            if len(w) > 64:
-                del self.known[w]
-        return found
-
-    def _lists(self, found: list[bytes]) -> pa.Array:
-        ends = np.cumsum([0, *map(len, found)]) // self.dtype.itemsize
-        return pa.LargeListArray.from_arrays(pa.array(ends, pa.int64()), pa.array(np.frombuffer(b"".join(found), self.dtype)))
+
+    def _encode(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, dtype=self.dtype) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _lists(self, found: list[np.ndarray]) -> pa.Array:
+        ends = np.cumsum([0, *map(len, found)], dtype=np.int64)
+        return pa.LargeListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.empty(0, self.dtype), *found])))
+
+    def _words(self, words: pa.Array, mark: str) -> pa.Array:
+        """The ids of every word with ``mark`` before it, as a large list."""
+        plain = pc.match_substring_regex(words, f"^[^{SPACE[1:-1]}]+$").to_numpy(zero_copy_only=False)
+        lines, found, apart = words.filter(pa.array(plain)).to_pylist(), [], np.flatnonzero(~plain).tolist()
+        places, plain = [], np.flatnonzero(plain)
+        for at in range(0, len(lines), LINES):
+            some = lines[at : at + LINES]
+            text = "".join(f"{mark}{w}\n" for w in some)
+            if any(t in text for t in self.added):
+                apart += plain[at : at + LINES].tolist()
+                continue
+            ids = self._encode([text])[0]
+            ends = np.flatnonzero(ids == self.line_end)
+            found.append(pa.LargeListArray.from_arrays(pa.array(np.append(0, ends - np.arange(len(ends)))), pa.array(np.delete(ids, ends))))
+            places.append(plain[at : at + LINES])
+        found.append(self._lists(self._encode([mark + words[i].as_py() for i in apart])))
+        return pa.concat_arrays(found).take(pa.array(np.argsort(np.concatenate([*places, np.array(apart, dtype=np.int64)]))))
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of each text as a large list. Texts must not be null."""
@@ -81,12 +90,12 @@ class Encoder:
             place = np.arange(len(texts))
             place[runs] = len(texts) + np.arange(len(runs))
             words = pa.concat_arrays([words, pa.array([NEXT_WORD.split(texts[int(i)].as_py()) for i in runs], words.type)]).take(pa.array(place))
-        each, starts = words.values, words.offsets.to_numpy()[:-1]
-        first = np.zeros(len(each), dtype=bool)
-        first[starts] = True
         # All but the first word of a text have a space before them.
-        marked = pc.if_else(pa.array(first), each, pc.binary_join_element_wise("", each, " ")).dictionary_encode()
-        ids = self._lists(self._words(marked.dictionary.to_pylist())).take(marked.indices)
+        each, starts = words.values.dictionary_encode(), words.offsets.to_numpy()[:-1]
+        lists = pa.concat_arrays([self._words(each.dictionary, " "), self._words(words.values.take(pa.array(starts)), "")])
+        chosen = each.indices.to_numpy().copy()
+        chosen[starts] = len(each.dictionary) + np.arange(len(texts))
+        ids = lists.take(pa.array(chosen))
         ends = ids.offsets.to_numpy()
         return pa.LargeListArray.from_arrays(pa.array(np.append(ends[starts], ends[-1])), ids.values)
 
