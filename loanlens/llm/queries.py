@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanlens.llm import (
-    language_id, license_scan, personal_data, piece_codec, simhash, source_mixing, token_files, toxicity, vector_dedup, vector_search, warc,
+    filter_audit, language_id, license_scan, personal_data, piece_codec, simhash, source_mixing, token_files, toxicity, vector_dedup, vector_search, warc,
 )
 from loanlens.llm.common import in_fold, read
 
@@ -88,6 +88,12 @@ def token_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     return token_files.read_documents(files, ["doc_id", "start", "n_tokens", "ids_crc32"])
 
 
+def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five quality filters remove from each language, step by step, in all orders."""
+    documents = f"{tables_dir.rstrip('/')}/documents.parquet"
+    return filter_audit.audit_filters(filter_audit.count_failures(spark, documents, read(spark, tables_dir, "labels")))
+
+
 def license_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The licences that each document names or quotes, and where."""
     return license_scan.scan_licenses(read(spark, tables_dir, "documents"))
