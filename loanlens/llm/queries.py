@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanlens.llm import (
-    filter_audit, language_id, license_scan, personal_data, piece_codec, simhash, source_mixing, token_files, toxicity, vector_dedup, vector_search, warc,
+    filter_audit, language_id, lexical_search, license_scan, personal_data, piece_codec, simhash, source_mixing, token_files, toxicity, vector_dedup, vector_search, warc,
 )
 from loanlens.llm.common import in_fold, read
 
@@ -94,6 +94,11 @@ def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return filter_audit.audit_filters(filter_audit.count_failures(spark, documents, read(spark, tables_dir, "labels")))
 
 
+def best_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that share most with each benchmark item, weighted by how rare the shared words are."""
+    return lexical_search.best_documents(read(spark, tables_dir, "documents"), read(spark, tables_dir, "benchmark"))
+
+
 def license_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The licences that each document names or quotes, and where."""
     return license_scan.scan_licenses(read(spark, tables_dir, "documents"))
