@@ -8,7 +8,7 @@ rows; pass original rows only to get a leak-free holdout.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
@@ -18,7 +18,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loanlens.operators.ranking import rank_within, running_sums
+from loanlens.operators.ranking import broadcast_if_small, rank_within, running_sums
 from loanlens.operators.segmentation import standardize
 from loanlens.session import ship_package
 
@@ -61,96 +61,74 @@ _VECTOR = ", ".join(f"{c} double" for c in _KEY)
 _NEIGHBOUR = ", ".join(f"nb_{c} double" for c in _KEY)
 
 
-def _squared_distances(queries: np.ndarray, points: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Distances from queries to points, and how many other rows each point stands for; infinite where none."""
-    d2, same = np.zeros((len(queries), len(points))), np.ones((len(queries), len(points)), dtype=bool)
-    for f in range(len(_KEY)):
-        diff = queries[:, f][:, None] - points[:, f][None, :]
-        d2 += diff * diff
-        same &= diff == 0
-    others = counts[None, :] - same
-    return np.where(others > 0, d2, np.inf), others
-
-
-def _in_chunks(queries: np.ndarray, width: int) -> Iterator[np.ndarray]:
-    """Slices of ``queries`` for which a matrix with ``width`` columns stays small."""
-    step = max(1, 2_000_000 // max(width, 1))
-    return (queries[at : at + step] for at in range(0, len(queries), step))
-
-
-def _cells_in_reach(boxes: pd.DataFrame, k: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
-    """For each vector of a cell, the cells that can hold one of its ``k`` nearest."""
-    low, high = boxes[[f"low_{c}" for c in _KEY]].to_numpy(), boxes[[f"high_{c}" for c in _KEY]].to_numpy()
-    numbers = boxes["cell"].to_numpy()
-
-    def visits(cell: pd.DataFrame) -> pd.DataFrame:
-        points, counts, found = cell[_KEY].to_numpy(), cell["n"].to_numpy(), []
-        for queries in _in_chunks(points, max(len(points), len(boxes))):
-            d2, _ = _squared_distances(queries, points, counts)
-            # The k-th nearest in the own cell bounds the distance of the k-th nearest of all.
-            reach = np.partition(d2, k - 1, axis=1)[:, k - 1] if len(points) >= k else np.full(len(queries), np.inf)
-            gap = np.zeros((len(queries), len(boxes)))
-            for f in range(len(_KEY)):
-                q = queries[:, f][:, None]
-                gap += np.maximum(0, np.maximum(low[:, f] - q, q - high[:, f])) ** 2
-            who, where = np.nonzero(gap <= reach[:, None])
-            found.append(pd.DataFrame(queries[who], columns=_KEY).assign(cell=numbers[where]))
-        return pd.concat(found)
-
-    return visits
-
-
-def _nearest_in_cell(k: int) -> Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]:
-    """The ``k`` nearest vectors of a cell for each query that visits it."""
-
-    def search(visitors: pd.DataFrame, cell: pd.DataFrame) -> pd.DataFrame:
-        points, counts = cell[_KEY].to_numpy(), cell["n"].to_numpy()
-        # In this order, a stable sort by distance settles ties by the vector.
-        order = np.lexsort(points.T[::-1])
-        points, counts, found = points[order], counts[order], []
-        for queries in _in_chunks(visitors[_KEY].to_numpy(), len(points)):
-            d2, others = _squared_distances(queries, points, counts)
-            near = np.argsort(d2, axis=1, kind="stable")[:, :k]
-            who, at = np.repeat(np.arange(len(queries)), near.shape[1]), near.ravel()
-            rows = pd.DataFrame(np.column_stack([queries[who], d2[who, at], points[at]]), columns=[*_KEY, "d2", *(f"nb_{c}" for c in _KEY)])
-            found.append(rows.assign(mult=others[who, at])[np.isfinite(rows["d2"])])
-        return pd.concat(found) if found else pd.DataFrame(columns=[*_KEY, "d2", *(f"nb_{c}" for c in _KEY), "mult"])
+_LINE = ["country_Netherlands", "z_duration"]
+
+
+def _nearest_on_line(k: int) -> Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]:
+    """The nearest vectors of a block for each query that visits it.
+
+    A block is a stretch of vectors with one country and term, so the nearest by balance are the
+    nearest of all: ``k + 1`` on each side of the query, itself among them.
+    """
+
+    def search(visitors: pd.DataFrame, block: pd.DataFrame) -> pd.DataFrame:
+        columns = [*_KEY, "d2", *(f"nb_{c}" for c in _KEY), "mult"]
+        if not len(visitors) or not len(block):
+            return pd.DataFrame(columns=columns)
+        block = block.sort_values("z_balance")
+        points, counts, queries = block[_KEY].to_numpy(), block["n"].to_numpy(), visitors[_KEY].to_numpy()
+        at = np.searchsorted(points[:, 0], queries[:, 0])[:, None] + np.arange(-k - 1, k + 2)
+        who, side = np.nonzero((at >= 0) & (at < len(points)))
+        at, gaps = at[who, side], queries[who] - points[at[who, side]]
+        others = counts[at] - (gaps == 0).all(axis=1)
+        d2 = gaps[:, 0] ** 2 + gaps[:, 1] ** 2 + gaps[:, 2] ** 2
+        return pd.DataFrame(np.column_stack([queries[who], d2, points[at], others]), columns=columns)[others > 0].astype({"mult": "int64"})
 
     return search
 
 
-def nearest_neighbours(vectors: DataFrame, *, k: int = 5, cell_vectors: int = 2_000, task_visitors: int = 200_000) -> DataFrame:
+def _first_rows(found: DataFrame, k: int) -> DataFrame:
+    """The candidates that make up each vector's ``k`` nearest rows, with ``_before``, the rows that come before them."""
+    w = Window.partitionBy(*_KEY).orderBy("d2", *[f"nb_{c}" for c in _KEY])
+    before = F.coalesce(F.sum("mult").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    return found.withColumn("_before", before).filter(F.col("_before") < k)
+
+
+def nearest_neighbours(vectors: DataFrame, *, k: int = 5, block_vectors: int = 20_000) -> DataFrame:
     """Exact ``k`` nearest other rows for each distinct feature vector.
 
-    ``vectors`` has one row per distinct vector with its multiplicity ``n``. In order of country,
-    term and balance they are cut into cells of about ``cell_vectors``. The nearest ones within
-    its own cell tell a vector how far it must look, and it is then compared only with cells
-    whose bounding box is that near. A cell with many visitors is searched by several tasks. The
-    driver sees the boxes, one per cell. A vector's own duplicates count as neighbours at
-    distance 0. Returns one row per vector with ``slots``: the neighbour vectors, repeated by
-    multiplicity, nearest first, at most ``k``. The only row of a table gets no row.
+    ``vectors`` has one row per distinct vector with its multiplicity ``n``. Vectors of one country and
+    term lie on a line, on which the nearest are next to each other in order of balance. So a vector
+    first looks at its neighbours on its own line, in a block of about ``block_vectors``. The ``k``-th of
+    them tells how far it must look, and it visits only those other lines that are as near, at the place
+    where its balance belongs. Lines are as many as there are pairs of term and country, and a vector
+    visits one or two blocks of each. Its own duplicates count as neighbours at distance 0. Returns
+    one row per vector with ``slots``: the neighbour vectors, repeated by multiplicity, nearest first, at
+    most ``k``. The only row of a table gets no row.
     """
     ship_package(vectors.sparkSession)
-    ranked = rank_within(vectors.select(*_KEY, "n"), [], [F.col(c).asc() for c in reversed(_KEY)])
-    total = ranked.count()
-    cells = max(1, total // max(cell_vectors, 2 * k))
-    placed = ranked.select(*_KEY, "n", F.floor((F.col("rank") - 1) * cells / F.lit(max(total, 1))).alias("cell"))
-    edges = [f(c).alias(f"{name}_{c}") for name, f in (("low", F.min), ("high", F.max)) for c in _KEY]
-    boxes = placed.groupBy("cell").agg(*edges).toPandas()
-    visits = placed.groupBy("cell").applyInPandas(_cells_in_reach(boxes, k), f"{_VECTOR}, cell long").checkpoint()
-
-    def with_parts(rows: DataFrame) -> DataFrame:
-        return rows.join(visits.groupBy("cell").agg(F.ceil(F.count(F.lit(1)) / task_visitors).alias("parts")), "cell")
-
-    visitors = with_parts(visits).withColumn("part", F.pmod(F.xxhash64(*_KEY), F.col("parts")))
-    hosts = with_parts(placed).withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
-    found = visitors.groupBy("cell", "part").cogroup(hosts.groupBy("cell", "part")).applyInPandas(
-        _nearest_in_cell(k), f"{_VECTOR}, d2 double, {_NEIGHBOUR}, mult long"
-    )
-    # Each visited cell gives at most k candidates.
-    w = Window.partitionBy(*_KEY).orderBy("d2", *[f"nb_{c}" for c in _KEY])
-    before = F.coalesce(F.sum("mult").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    kept = found.withColumn("_before", before).filter(F.col("_before") < k)
+    ranked = rank_within(vectors.select(*_KEY, "n"), _LINE, [F.col("z_balance").asc()]).checkpoint()
+    blocks = ranked.select(*[F.col(c).alias(f"at_{c}") for c in _LINE], F.floor((F.col("rank") - 1) / block_vectors).alias("block"), "n", *[F.col(c).alias(c) for c in _KEY])
+    place = [*(f"at_{c}" for c in _LINE), "block"]
+
+    def visit(queries: DataFrame) -> DataFrame:
+        """Candidates for ``queries``, which have the line to look at and ``position``, the vectors before theirs on it."""
+        ends = [F.floor(F.greatest(F.col("position") + n, F.lit(0)) / block_vectors) for n in (-k - 1, k + 1)]
+        visitors = queries.select(*_KEY, *place[:-1], F.explode(F.sequence(*ends)).alias("block"))
+        return visitors.groupBy(*place).cogroup(blocks.groupBy(*place)).applyInPandas(_nearest_on_line(k), f"{_VECTOR}, d2 double, {_NEIGHBOUR}, mult long")
+
+    own = _first_rows(visit(ranked.select(*_KEY, *[F.col(c).alias(f"at_{c}") for c in _LINE], (F.col("rank") - 1).alias("position"))), k).checkpoint()
+    reach = own.groupBy(*_KEY).agg(F.when(F.sum("mult") >= k, F.max("d2")).alias("reach"))
+    lines = broadcast_if_small(ranked.select(*[F.col(c).alias(f"at_{c}") for c in _LINE]).distinct())
+    gap = sum(((F.col(c) - F.col(f"at_{c}")) ** 2 for c in _LINE), F.lit(0.0))
+    # A vector without any neighbour on its line has no row in ``own``.
+    far = ranked.select(*_KEY).join(reach, _KEY, "left").join(lines, (gap > 0) & (F.col("reach").isNull() | (gap <= F.col("reach"))))
+    queries = far.select(*_KEY, *place[:-1], F.col("z_balance").alias("b"), F.lit(0).alias("one"))
+    points = ranked.select(*_KEY, *[F.col(c).alias(f"at_{c}") for c in _LINE], F.col("z_balance").alias("b"), F.lit(1).alias("one"))
+    placed = running_sums(queries.union(points), place[:-1], [F.col(c).asc() for c in ("b", "one", *_LINE)], ["one"])
+    others = visit(placed.filter("one = 0").withColumnRenamed("_before_one", "position"))
+
+    kept = _first_rows(own.drop("_before").union(others), k)
     slot = F.struct(*[F.col(f"nb_{c}").alias(c) for c in _KEY])
     times = F.least(F.col("mult"), F.lit(k) - F.col("_before")).cast("int")
     expanded = kept.select(*_KEY, "d2", F.explode(F.array_repeat(slot, times)).alias("slot"))

@@ -108,7 +108,7 @@ def _model_rows(spark, n=400, seed=5):
     return spark.createDataFrame(rows, "loan_id string, report_date_local string, z_balance double, z_duration double, country_Netherlands double, in_default int")
 
 
-@pytest.mark.parametrize("limits", [{}, {"cell_vectors": 12, "task_visitors": 20}])
+@pytest.mark.parametrize("limits", [{}, {"block_vectors": 12}])
 def test_nearest_neighbours_equal_brute_force(spark, limits):
     rng = np.random.default_rng(8)
     names = ["z_balance", "z_duration", "country_Netherlands"]
