@@ -61,6 +61,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(place)
 
 
+def remove(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller wrote in this run."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(place, True)
+
+
 def kept_table(spark: SparkSession, name: str, source: str, build: Callable[[], DataFrame]) -> DataFrame:
     """The table ``name`` made from the parquet table ``source``: built and written once for each state of that table.
 

@@ -93,6 +93,8 @@ def test_feed_pipeline_restart_matches_plain_python(spark):
         own = [r.balance for r in newest.values() if r.borrower_id == borrower]
         assert found == pytest.approx((len(own), sum(own)), abs=0.01)
     assert set(exposure) == {r.borrower_id for r in newest.values()}
+    states = spark.read.parquet(paths["loan_state"])
+    assert states.filter(states.batch_id == states.agg({"batch_id": "max"}).first()[0]).count() == len(newest)
 
 
 def test_batches_without_rows_and_odd_file_names(spark):
