@@ -119,7 +119,11 @@ def train(docs: DataFrame, *, text_col: str = "text", lang_col: str = "lang", pe
         return None
     # Ranking hashes instead of texts keeps whole texts out of the sort.
     picks = rows.select("lang", F.xxhash64("text").alias("h")).distinct()
-    picks = picks.withColumn("n", F.row_number().over(Window.partitionBy("lang").orderBy("h"))).filter(F.col("n") <= per_language)
+    # Ranking within hash buckets first leaves few rows of a common language to one task.
+    picks = picks.withColumn("part", F.pmod("h", F.lit(64)))
+    for within in (["lang", "part"], ["lang"]):
+        picks = picks.withColumn("n", F.row_number().over(Window.partitionBy(*within).orderBy("h"))).filter(F.col("n") <= per_language)
+    picks = picks.drop("part")
     sample = rows.withColumn("h", F.xxhash64("text")).join(F.broadcast(picks), ["lang", "h"]).dropDuplicates(["lang", "h"])
 
     def sparse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
