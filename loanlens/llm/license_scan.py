@@ -9,6 +9,8 @@ DataFrame functions.
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -53,8 +55,9 @@ AGREEING = 0.6
 
 
 def text_words(text: str | Column) -> Column:
-    """Array of the text's lower-case words: runs of letters, digits and characters beyond ASCII."""
-    return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(WORD), F.lit(0))
+    """Array of the text's words, with A-Z lower-cased: runs of letters, digits and characters beyond ASCII."""
+    folded = F.translate(F.coalesce(text, F.lit("")), ascii_uppercase, ascii_lowercase)
+    return F.regexp_extract_all(folded, F.lit(WORD), F.lit(0))
 
 
 def _vocabulary() -> list[str]:
