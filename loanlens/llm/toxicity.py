@@ -225,13 +225,10 @@ def train(docs: DataFrame, labels: DataFrame, *, id_col: str = "doc_id", text_co
         votes, find = voting(voters), term_finder(number.keys())
         for batch in batches:
             found = [[number[t] for t in find(text or "")] for text in batch["text"]]
-            guess = [toxic[votes(t)] for t in batch["text"]]
-            yield pd.DataFrame({"found": found, "target": batch["toxic"].astype(float).fillna(pd.Series(guess, index=batch.index))})
+            yield pd.DataFrame({"found": found, "target": [toxic[votes(t)] for t in batch["text"]]})
 
     some = rows.select("id").orderBy(F.xxhash64("id"), "id").limit(classifier_texts).distinct()
-    # Where a document's label is known, that is its posterior.
-    some = some.join(truth, "id", "left")
-    lessons = rows.join(F.broadcast(some), "id").select("text", "toxic").mapInPandas(learn, "found array<int>, target double").toPandas()
+    lessons = rows.join(F.broadcast(some), "id").select("text").mapInPandas(learn, "found array<int>, target double").toPandas()
     weights, bias = fit_linear([np.asarray(f, dtype=int) for f in lessons["found"]], lessons["target"].to_numpy(), len(names))
     return ToxicityModel({t: float(w) for t, w in zip(names, weights) if abs(w) > 1e-3}, float(bias))
 
