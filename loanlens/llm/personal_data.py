@@ -2,7 +2,8 @@
 
 The field scores whole spans of up to a few words by their features, and dynamic programming picks
 the boundaries and kinds that are likeliest together. It learns from the spans that the patterns
-find. What it finds besides them, such as phone numbers without a plus sign, is added to them.
+find, and from copies in which phone numbers are written in other ways. What it finds besides the
+patterns, such as phone numbers without a plus sign, is added to them.
 """
 
 from __future__ import annotations
@@ -32,6 +33,8 @@ WORD = re.compile(r"\S+")
 EDGES = ".,;:!?\"'<>[]{}*#$%&"
 #: Words that a span may hold: phone numbers are written in up to about eight groups.
 MOST_WORDS = 8
+#: Own words of a window, and characters up to which a word is looked at from its start.
+WINDOW_WORDS, LONG_WORD = 100, 256
 SAMPLE_TEXTS = 2000
 
 Span = tuple[int, int, int]
@@ -72,23 +75,64 @@ def pattern_spans(text: str) -> list[Span]:
     return sorted(found)
 
 
-def windows(text: str) -> Iterator[list[tuple[int, int]]]:
-    """The words around each clue, as start and end without punctuation; clues close together share a window."""
+def _word_start(text: str, at: int, free: int) -> int:
+    """``at`` moved to the start of its word, or to its end where the word reaches back over ``free`` or very far."""
+    far = max(free, at - LONG_WORD)
+    start = at
+    while start > far and not text[start - 1].isspace():
+        start -= 1
+    if start > far or start == 0:
+        return start
+    space = re.compile(r"\s").search(text, at)
+    return space.start() if space else len(text)
+
+
+def windows(text: str) -> Iterator[tuple[list[tuple[int, int]], int]]:
+    """The words around each clue, as start and end without punctuation; clues close together share a window.
+
+    Windows begin and end between words. A long one is cut into several that overlap by the longest
+    span. Each comes with its number of own words: spans that start later belong to the next one.
+    """
     at = 0
     while clue := CLUE.search(text, at):
-        start = max(at, clue.start() - AROUND)
-        end = clue.end()
-        while (after := CLUE.search(text, end, end + AROUND)) and end - start < 20 * AROUND:
+        start, end = _word_start(text, max(at, clue.start() - AROUND), at), clue.end()
+        while after := CLUE.search(text, end, end + AROUND):
             end = after.end()
-        last = min(len(text), end + AROUND // 2)
-        words = []
+        last, words = min(len(text), end + AROUND // 2), []
         for m in WORD.finditer(text, start, last):
             left = m.start() + len(m[0]) - len(m[0].lstrip(EDGES))
             right = m.end() - (len(m[0]) - len(m[0].rstrip(EDGES)))
             if left < right:
                 words.append((left, right))
-        yield words
-        at = end if end < last else last
+        for i in range(0, max(1, len(words) - MOST_WORDS), WINDOW_WORDS):
+            some = words[i : i + WINDOW_WORDS + MOST_WORDS]
+            yield some, len(some) if i + len(some) == len(words) else WINDOW_WORDS
+        at = max(last, end)
+
+
+#: Ways to write a phone number without a plus sign, in groups of digits.
+SPELLINGS = ("3 3 4", "3-3-4", "3.3.4", "(3) 3-4", "3 4 4", "4 3 3", "2 2 2 2 2", "5 6", "3-4", "5 5", "2-4-4")
+
+
+def respelled(text: str, spans: list[Span]) -> tuple[str, list[Span]]:
+    """The text with every phone number written another way, and all spans where they then stand.
+
+    The spelling follows from the number's digits, so reruns agree.
+    """
+    parts, moved, free, shift = [], [], 0, 0
+    for start, kind, end in spans:
+        if start < free:
+            continue
+        written = text[start:end]
+        if KINDS[kind] == "phone":
+            digits = re.sub(r"[^0-9]", "", written)
+            take = iter(digits[-10:] * 2)
+            written = re.sub("[0-9]", lambda m: "".join(next(take) for _ in range(int(m[0]))), SPELLINGS[int(digits) % len(SPELLINGS)])
+        parts += [text[free:start], written]
+        moved.append((start + shift, kind, start + shift + len(written)))
+        shift += len(written) - (end - start)
+        free = end
+    return "".join(parts) + text[free:], moved
 
 
 def features(span: str, before: str) -> list[bool]:
@@ -191,21 +235,23 @@ def find_spans(text: str | None, weights: np.ndarray | None, margin: float = 1.0
     if weights is None:
         return base, base
     more, taken = [], sorted((s, e) for s, _, e in base)
-    for words in windows(text):
+    free = 0
+    for words, own in windows(text):
         runs, x = segments(text, words)
         if runs:
             for at, kind in decode(len(words), runs, x @ weights.T - margin):
                 start, end = words[runs[at][0]][0], words[runs[at][1] - 1][1]
                 near = bisect_left(taken, (end, 0))
-                if not any(e > start for _, e in taken[max(0, near - 4) : near]):
+                if runs[at][0] < own and start >= free and not any(e > start for _, e in taken[max(0, near - 4) : near]):
                     more.append((start, kind, end))
+                    free = end
     return base, sorted({*base, *more})
 
 
 def train(docs: DataFrame, *, text_col: str = "text", sample_texts: int = SAMPLE_TEXTS) -> np.ndarray | None:
     """Fit the field on the windows of at most ``sample_texts`` texts with a clue, picked by hash; ``None`` without any.
 
-    Only the words, features and pattern kinds of the windows reach the driver, at most 8 windows a text.
+    Only the words, features and pattern kinds of the windows reach the driver, at most 8 windows for each way a text is written.
     """
     ship_package(docs.sparkSession)
 
@@ -213,12 +259,17 @@ def train(docs: DataFrame, *, text_col: str = "text", sample_texts: int = SAMPLE
         for batch in batches:
             made = []
             for text in batch["text"]:
-                kinds = {(s, e): k for s, k, e in pattern_spans(text)}
-                for _, words in zip(range(8), windows(text)):
-                    runs, x = segments(text, words)
-                    if runs:
-                        named = [kinds.get((words[i][0], words[j - 1][1]), -1) for i, j in runs]
-                        made.append((len(words), [i for i, _ in runs], [j for _, j in runs], x.ravel().tolist(), named))
+                spans = pattern_spans(text)
+                versions = [(text, spans)]
+                if any(KINDS[k] == "phone" for _, k, _ in spans):
+                    versions.append(respelled(text, spans))
+                for written, marked in versions:
+                    kinds = {(s, e): k for s, k, e in marked}
+                    for _, (words, _) in zip(range(8), windows(written)):
+                        runs, x = segments(written, words)
+                        if runs:
+                            named = [kinds.get((words[i][0], words[j - 1][1]), -1) for i, j in runs]
+                            made.append((len(words), [i for i, _ in runs], [j for _, j in runs], x.ravel().tolist(), named))
             yield pd.DataFrame(made, columns=["n", "first", "after", "x", "kinds"])
 
     clued = docs.select(F.col(text_col).alias("text")).filter(F.col("text").rlike("[0-9@]")).withColumn("turn", F.xxhash64("text"))

@@ -192,6 +192,29 @@ def test_personal_data_finds_numbers_in_many_groups(spark):
     assert personal_data.find_spans(text, weights) == ([], [(12, 3, 26)])
 
 
+def test_personal_data_knows_other_ways_to_write_phone_numbers(spark):
+    """Made-up numbers: with a plus sign to learn from, then without one, and numbers that are none."""
+    rng = np.random.default_rng(10)
+    number = lambda n: "".join(map(str, rng.integers(0, 10, n)))
+    texts = [f"{_prose(rng, 8)} +1 ({number(3)}) {number(3)}-{number(4)} {_prose(rng, 5)} {number(4)}-0{n % 9 + 1}-1{number(1)} {_prose(rng, 3)} {number(3)}" for n in range(300)]
+    weights = personal_data.train(_docs(spark, [(t, None, None) for t in texts]))
+    found = wrong = 0
+    for n in range(100):
+        phone = [f"{number(3)} {number(3)} {number(4)}", f"0{number(2)} {number(4)} {number(4)}", f"({number(3)}) {number(3)}-{number(4)}", f"01 {number(2)} {number(2)} {number(2)} {number(2)}"][n % 4]
+        text = f"{_prose(rng, 4)} {phone} {_prose(rng, 4)}"
+        found += [text[s:e] for s, k, e in personal_data.find_spans(text, weights)[1] if k == 3] == [phone]
+        other = [f"{number(2)}:{number(2)}", number(4), f"2024-0{n % 9 + 1}-12", f"{number(1)}.{number(2)}"][n % 4]
+        wrong += bool(personal_data.find_spans(f"{_prose(rng, 4)} {other} {_prose(rng, 4)}", weights)[1])
+    assert found >= 90 and wrong <= 5
+
+
+def test_windows_cut_no_word():
+    text = " ".join(f"{n}-{n + 7}" + "," * (n % 3) for n in range(1000, 5000)) + " " + "7" * 5000 + " 12 " + "river " * 40 + "1192"
+    seen = [text[a:b] for words, own in personal_data.windows(text) for a, b in words[:own]]
+    words = [w.rstrip(",") for w in text.split()]
+    assert set(seen) <= set(words) and [w for w in seen if w != "river"] == [w for w in words if w != "river"]
+
+
 def test_licenses_named_and_quoted(spark):
     mit = next(wording for label, _, wording in license_scan.NOTICES if label == "mit")
     texts = ["Under the MIT License, or the mit-license; Apache License", "CC BY 4.0", "accby", f"Notice: {mit.capitalize()}. The end", "permission is hereby granted free of charge, they said",
