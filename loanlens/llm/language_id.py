@@ -119,11 +119,12 @@ def train(docs: DataFrame, *, text_col: str = "text", lang_col: str = "lang", pe
         return None
     # Ranking hashes instead of texts keeps whole texts out of the sort.
     picks = rows.select("lang", F.xxhash64("text").alias("h")).distinct()
-    # Ranking within hash buckets first leaves few rows of a common language to one task.
-    picks = picks.withColumn("part", F.pmod("h", F.lit(64)))
-    for within in (["lang", "part"], ["lang"]):
-        picks = picks.withColumn("n", F.row_number().over(Window.partitionBy(*within).orderBy("h"))).filter(F.col("n") <= per_language)
-    picks = picks.drop("part")
+    # Counts of hash ranges tell which ranges hold the first hashes of a language, so that only those are ranked.
+    picks = picks.withColumn("range", F.shiftright("h", 52))
+    ranges = picks.groupBy("lang", "range").agg(F.count(F.lit(1)).alias("rows"))
+    before = F.sum("rows").over(Window.partitionBy("lang").orderBy("range")) - F.col("rows")
+    picks = picks.join(ranges.withColumn("before", before).filter(F.col("before") < per_language).select("lang", "range"), ["lang", "range"], "left_semi")
+    picks = picks.select("lang", "h", F.row_number().over(Window.partitionBy("lang").orderBy("h")).alias("n")).filter(F.col("n") <= per_language)
     sample = rows.withColumn("h", F.xxhash64("text")).join(F.broadcast(picks), ["lang", "h"]).dropDuplicates(["lang", "h"])
 
     def sparse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
