@@ -9,8 +9,6 @@ DataFrame functions.
 
 from __future__ import annotations
 
-from string import ascii_lowercase, ascii_uppercase
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -56,8 +54,11 @@ AGREEING = 0.6
 
 def text_words(text: str | Column) -> Column:
     """Array of the text's words, with A-Z lower-cased: runs of letters, digits and characters beyond ASCII."""
-    folded = F.translate(F.coalesce(text, F.lit("")), ascii_uppercase, ascii_lowercase)
-    return F.regexp_extract_all(folded, F.lit(WORD), F.lit(0))
+    text = F.coalesce(text, F.lit(""))
+    # Beyond ASCII, only the Kelvin sign and the dotted capital I become ASCII letters in lower case. Case plays no part in all others.
+    for letter in ("\u212A", "\u0130"):
+        text = F.replace(text, F.lit(letter), F.lit("\u00DF"))
+    return F.regexp_extract_all(F.lower(text), F.lit(WORD), F.lit(0))
 
 
 def _vocabulary() -> list[str]:

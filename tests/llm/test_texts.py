@@ -218,11 +218,11 @@ def test_windows_cut_no_word():
 def test_licenses_named_and_quoted(spark):
     mit = next(wording for label, _, wording in license_scan.NOTICES if label == "mit")
     texts = ["Under the MIT License, or the mit-license; Apache License", "CC BY 4.0", "accby", f"Notice: {mit.capitalize()}. The end", "permission is hereby granted free of charge, they said",
-             "GNU General\nPublic License", *ODD]
+             "GNU General\nPublic License", "m\u0130t license, apac\u212Ae license", "MIT LICENSE \u212A", *ODD]
     found = {r.doc_id: r for r in license_scan.scan_licenses(_docs(spark, [(t, None, None) for t in texts])).collect()}
     assert len(found) == len(texts)
     for i, text in enumerate(texts):
-        words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").lower())
+        words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
         hits = [(at, label) for name, label in license_scan.NAMES.items() for at in range(len(words)) if words[at : at + len(name.split())] == name.split()]
         places = [at for at, _ in hits]
         r = found[i]
