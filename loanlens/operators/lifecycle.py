@@ -103,3 +103,42 @@ def exposure_concentration(panel: DataFrame, *, buckets: int = 32) -> DataFrame:
         *group, "n_borrowers", "exposure", *[F.when(owing, F.col(f"top{n}") / F.col("exposure")).alias(f"top{n}_share") for n in (1, 10, 100)],
         F.when(owing, F.col("squares") / (F.col("exposure") * F.col("exposure"))).alias("herfindahl"),
     )
+
+
+def expected_repayments(panel: DataFrame, *, weeks: int = 8, open_days: int = 7) -> DataFrame:
+    """What every open loan should repay in each of the coming ``weeks``, by how similar loans repaid.
+
+    Similar are all loans of the same term at the same age in weeks. Their rates come from days that
+    lie far enough back for all coming weeks to be known, each with the repayments that followed it.
+    """
+    anchor = F.broadcast(panel.agg(F.max("report_date").alias("anchor")))
+    days = panel.join(anchor).withColumns({"age_week": F.floor(F.col("loan_age") / 7), "day": F.unix_date("report_date")})
+    by_day = Window.partitionBy("loan_id").orderBy("day")
+    after = {f"week_{w}": F.coalesce(F.sum("repayment").over(by_day.rangeBetween(7 * w - 6, 7 * w)), F.lit(0.0)) for w in range(1, weeks + 1)}
+    past = days.withColumns(after).filter((F.col("balance") > 0) & (F.col("report_date") <= F.date_sub("anchor", 7 * weeks)))
+    rates = past.groupBy("loan_duration", "age_week").agg(F.array(*[F.sum(c) / F.sum("balance") for c in after]).alias("rates"))
+    known = F.max(F.when(F.col("balance").isNotNull(), F.struct("report_date", "balance")))["balance"].alias("balance")
+    loans = days.groupBy("loan_id", "anchor").agg(F.max(F.struct("report_date", "loan_duration", "age_week")).alias("last"), known)
+    loans = loans.filter((F.col("last.report_date") > F.date_sub("anchor", open_days)) & (F.col("balance") > 0)).select("loan_id", "last.*", "balance")
+    # The rates, a row for each term and age in weeks, stay few.
+    coming = loans.join(rates, ["loan_duration", "age_week"], "left").withColumn("week_ahead", F.explode(F.sequence(F.lit(1), F.lit(weeks))))
+    return coming.select("loan_id", "week_ahead", "balance", (F.col("balance") * F.get("rates", F.col("week_ahead") - 1)).alias("expected_repayment"))
+
+
+def borrower_debt_at_issue(panel: DataFrame, *, open_days: int = 6, default_days: int = 30) -> DataFrame:
+    """What each new loan's borrower owed on other loans when it was issued, and whether it then defaulted.
+
+    A report stands for the days after it, up to the loan's next report and for at most ``open_days``.
+    Debts are summed per borrower and day in that way, so a borrower's loans are never paired with each other.
+    """
+    by_day = Window.partitionBy("loan_id").orderBy("report_date")
+    reports = panel.withColumns({"owed": F.last("balance", ignorenulls=True).over(by_day), "next": F.lead("report_date").over(by_day)}).filter("owed > 0")
+    until = F.least(F.coalesce("next", F.date_add("report_date", open_days)), F.date_add("report_date", open_days))
+    standing = reports.select("borrower_id", "owed", "delayed_days", F.explode(F.sequence(F.date_add("report_date", 1), until)).alias("loan_start"))
+    debts = standing.groupBy("borrower_id", "loan_start").agg(F.count(F.lit(1)).alias("open_loans"), exact_sum("owed").alias("open_balance"), F.max("delayed_days").alias("worst_delay"))
+    loans = panel.groupBy("loan_id", "borrower_id", "loan_start").agg(F.max(F.coalesce(F.col("delayed_days") > default_days, F.lit(False))).alias("defaulted"))
+    new = loans.join(F.broadcast(panel.agg(F.min("report_date").alias("first"))), F.col("loan_start") > F.col("first"))
+    return new.join(debts, ["borrower_id", "loan_start"], "left").select(
+        "loan_id", "borrower_id", "loan_start", F.coalesce("open_loans", F.lit(0)).alias("open_loans"), F.coalesce("open_balance", F.lit(0.0)).alias("open_balance"),
+        "worst_delay", "defaulted",
+    )

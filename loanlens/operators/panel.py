@@ -5,15 +5,23 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from loanlens.functions import exact_sum
 from loanlens.operators.cleaning import clean_snapshots
 
 #: Upper ends, in days past term, of the delinquency buckets.
 BUCKETS = {"current": 0, "1-30": 30, "31-60": 60, "61-90": 90}
 
 
-def _latest(amount: str):
-    """The amount of the latest-received row where it is neither null nor negative."""
-    return F.max(F.when(F.col(amount) >= 0, F.struct("received_at", amount)))[amount]
+def _latest(amount: str, known: Column | None = None) -> Column:
+    """The amount of the latest-received row where it is neither null nor negative, among rows that are ``known``."""
+    counts = F.col(amount) >= 0 if known is None else (F.col(amount) >= 0) & known
+    return F.max(F.when(counts, F.struct("received_at", amount)))[amount]
+
+
+def _panel_rows(raw: DataFrame) -> DataFrame:
+    """The snapshot rows that count: valid ids and dates, and not before the loan started."""
+    carry = ("country", "loan_duration", "outstanding_balance", "repaid_amount_day", "received_at")
+    return clean_snapshots(raw, carry=carry).filter("report_date >= loan_start").withColumn("loan_id", F.lower("loan_id"))
 
 
 def loan_day_panel(raw: DataFrame) -> DataFrame:
@@ -23,10 +31,8 @@ def loan_day_panel(raw: DataFrame) -> DataFrame:
     (borrower, country, term, start) is the same on all its days. Rows reported before the
     loan started are left out.
     """
-    carry = ("country", "loan_duration", "outstanding_balance", "repaid_amount_day", "received_at")
-    rows = clean_snapshots(raw, carry=carry).filter("report_date >= loan_start").withColumn("loan_id", F.lower("loan_id"))
     # A loan has one row a day here, so its window is small.
-    days = rows.groupBy("loan_id", "report_date").agg(
+    days = _panel_rows(raw).groupBy("loan_id", "report_date").agg(
         _latest("outstanding_balance").alias("balance"), _latest("repaid_amount_day").alias("repayment"), F.max("days_due").alias("days_due"),
         F.max("borrower_id").alias("borrower_id"), F.max("country").alias("country"),
         F.min("loan_start").alias("loan_start"), F.max("loan_duration").alias("loan_duration"),
@@ -77,3 +83,27 @@ def vintage_delay_curves(panel: DataFrame, *, delay_days: int = 10) -> DataFrame
         "issue_month", "loan_age", "n_reported", "n_delayed", "n_cohort",
         (F.col("n_delayed") / F.col("n_reported")).alias("delay_rate"), (F.col("n_delayed") / F.col("n_cohort")).alias("cohort_delay_rate"),
     )
+
+
+def reporting_revisions(raw: DataFrame, *, lags: tuple[int, ...] = (1, 3, 7, 14, 30, 60)) -> DataFrame:
+    """Each report day's totals as they were known ``lag_days`` later, next to the final ones.
+
+    One pass over the rows gives a loan's values at all lags, by the rules of :func:`loan_day_panel`.
+    Lags that reach beyond the table's newest arrival are left out.
+    """
+    rows = _panel_rows(raw).withColumn("after", F.date_diff(F.to_date("received_at"), "report_date"))
+    values = [_latest("outstanding_balance").alias("final")]
+    for lag in lags:
+        known = F.col("after") <= lag
+        values += [F.max(known.cast("int")).alias(f"known_{lag}"), _latest("outstanding_balance", known).alias(f"balance_{lag}"), _latest("repaid_amount_day", known).alias(f"repayment_{lag}")]
+    loans = rows.groupBy("report_date", "loan_id").agg(*values)
+
+    def total(column: str) -> Column:
+        return F.coalesce(exact_sum(column), F.lit(0.0))
+
+    at_lag = [F.struct(F.lit(n).alias("lag_days"), F.coalesce(F.sum(f"known_{n}"), F.lit(0)).alias("n_loans"), total(f"balance_{n}").alias("balance"), total(f"repayment_{n}").alias("repayment")) for n in lags]
+    days = loans.groupBy("report_date").agg(total("final").alias("final_balance"), F.array(*at_lag).alias("lags")).select("report_date", "final_balance", F.inline("lags"))
+    newest = F.broadcast(raw.agg(F.to_date(F.max("received_at")).alias("newest")))
+    days = days.join(newest, F.date_add("report_date", F.col("lag_days")) <= F.col("newest"))
+    share = F.when(F.col("final_balance") > 0, F.col("balance") / F.col("final_balance"))
+    return days.select("report_date", "lag_days", "n_loans", "balance", "repayment", "final_balance", share.alias("balance_share"))

@@ -4,15 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanlens.operators import early_warning, lifecycle, losses
-from loanlens.operators.panel import loan_day_panel
+from loanlens.operators import early_warning, lifecycle, losses, panel
+from loanlens.plans import sqlparts as S
 from loanlens.plans.risk import LOAN_DAY_PANEL_SQL
 from loanlens.session import new_table
 from loanlens.sources.tables import read_disbursements, read_snapshots
 
 
 def _panel(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return loan_day_panel(read_snapshots(spark, tables_dir))
+    return panel.loan_day_panel(read_snapshots(spark, tables_dir))
 
 
 def _written_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -48,6 +48,18 @@ def exposure_concentration(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lifecycle.exposure_concentration(_written_panel(spark, tables_dir))
 
 
+def expected_repayments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return lifecycle.expected_repayments(_written_panel(spark, tables_dir))
+
+
+def borrower_debt_at_issue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return lifecycle.borrower_debt_at_issue(_written_panel(spark, tables_dir))
+
+
+def reporting_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return panel.reporting_revisions(read_snapshots(spark, tables_dir))
+
+
 def early_warning_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Writes the labelled days once, as training reads them many times."""
     days = new_table(early_warning.labelled_days(_panel(spark, tables_dir)), "early_warning_days")
@@ -159,3 +171,43 @@ SELECT report_date, country, n_borrowers, exposure, CASE WHEN exposure > 0 THEN
        CASE WHEN exposure > 0 THEN b / exposure END AS top10_share, CASE WHEN exposure > 0 THEN c / exposure END AS top100_share,
        CASE WHEN exposure > 0 THEN q / exposure / exposure END AS herfindahl FROM t
 """
+
+EXPECTED_REPAYMENTS_SQL = f"""
+WITH {_P}, a AS (SELECT max(report_date) AS anchor FROM p), w AS (SELECT CAST(unnest(range(1, 9)) AS INTEGER) AS week_ahead),
+past AS (SELECT loan_id, loan_duration, loan_age // 7 AS age_week, report_date, balance FROM p, a WHERE balance > 0 AND report_date <= anchor - 56),
+paid AS (SELECT past.loan_duration, age_week, week_ahead, sum(repayment) AS paid FROM past CROSS JOIN w
+         JOIN p ON p.loan_id = past.loan_id AND p.report_date BETWEEN past.report_date + 7 * week_ahead - 6 AND past.report_date + 7 * week_ahead GROUP BY ALL),
+owed AS (SELECT loan_duration, age_week, sum(balance) AS owed FROM past GROUP BY ALL),
+l AS (SELECT loan_id, arg_max(loan_duration, report_date) AS loan_duration, arg_max(loan_age // 7, report_date) AS age_week, max(report_date) AS last,
+             arg_max(balance, report_date) FILTER (balance IS NOT NULL) AS balance FROM p GROUP BY loan_id)
+SELECT loan_id, week_ahead, balance, balance * CASE WHEN owed IS NOT NULL THEN coalesce(paid, 0) / owed END AS expected_repayment
+FROM l CROSS JOIN a CROSS JOIN w LEFT JOIN owed USING (loan_duration, age_week) LEFT JOIN paid USING (loan_duration, age_week, week_ahead)
+WHERE last >= anchor - 6 AND balance > 0
+"""
+
+BORROWER_DEBT_AT_ISSUE_SQL = f"""
+WITH {_P},
+n AS (SELECT loan_id, borrower_id, loan_start, coalesce(max(delayed_days) > 30, false) AS defaulted FROM p
+      WHERE loan_start > (SELECT min(report_date) FROM p) GROUP BY ALL),
+o AS (SELECT n.loan_id, p.loan_id AS other, max(report_date) AS newest, arg_max(balance, report_date) FILTER (balance IS NOT NULL) AS owed,
+             arg_max(coalesce(delayed_days, -1), report_date) AS late
+      FROM n JOIN p ON p.borrower_id = n.borrower_id AND p.loan_id <> n.loan_id AND report_date < n.loan_start GROUP BY ALL),
+s AS (SELECT loan_id, count(*) AS open_loans, CAST(sum(CAST(owed AS DECIMAL(28,6))) AS DOUBLE) AS open_balance, nullif(max(late), -1) AS worst_delay
+      FROM o JOIN n USING (loan_id) WHERE newest >= loan_start - 6 AND owed > 0 GROUP BY loan_id)
+SELECT loan_id, borrower_id, loan_start, coalesce(open_loans, 0), coalesce(open_balance, 0.0), worst_delay, defaulted FROM n LEFT JOIN s USING (loan_id)
+"""
+
+REPORTING_REVISIONS_SQL = f"""
+WITH r AS (
+  SELECT lower(trim(loan_id, ' ')) AS loan_id, {S.parse_date('report_date_local')} AS report_date, received_at, outstanding_balance AS b, repaid_amount_day AS p
+  FROM loan_snapshots WHERE {S.filled('loan_id')} AND {S.filled('borrower_id')} AND {S.parse_date('report_date_local')} >= {S.parse_date('loan_issued_at')}),
+g AS (SELECT report_date, CAST(unnest([1, 3, 7, 14, 30, 60]) AS INTEGER) AS lag_days FROM (SELECT DISTINCT report_date FROM r)),
+k AS (SELECT g.report_date, lag_days, loan_id, arg_max(b, (received_at, b)) FILTER (b >= 0) AS b, arg_max(p, (received_at, p)) FILTER (p >= 0) AS p
+      FROM g JOIN r ON r.report_date = g.report_date AND CAST(received_at AS DATE) <= g.report_date + lag_days GROUP BY ALL),
+f AS (SELECT report_date, coalesce({S.exact_sum('b')}, 0.0) AS final_balance
+      FROM (SELECT report_date, loan_id, arg_max(b, (received_at, b)) FILTER (b >= 0) AS b FROM r GROUP BY ALL) GROUP BY report_date),
+t AS (SELECT g.report_date, lag_days, count(loan_id) AS n_loans, coalesce({S.exact_sum('b')}, 0.0) AS balance, coalesce({S.exact_sum('p')}, 0.0) AS repayment
+      FROM g LEFT JOIN k USING (report_date, lag_days) GROUP BY ALL)
+SELECT report_date, lag_days, n_loans, balance, repayment, final_balance, CASE WHEN final_balance > 0 THEN balance / final_balance END AS balance_share
+FROM t JOIN f USING (report_date) WHERE report_date + lag_days <= (SELECT CAST(max(received_at) AS DATE) FROM loan_snapshots)
+"""
