@@ -88,3 +88,33 @@ def ab_country_pivot(split: DataFrame) -> DataFrame:
 def ab_balance_summary(split: DataFrame) -> DataFrame:
     """Count, mean, sample std, min, quartiles and max of balance per arm."""
     return numeric_summary(split, ["balance"], keys=("arm",)).drop("column_name")
+
+
+def borrower_arms(panel: DataFrame, *, days: int = 28) -> DataFrame:
+    """``(borrower_id, country, owed, start, arm)``: borrowers who owed something ``days`` before the panel's last day.
+
+    They are dealt to arms A, B, A, ... by what they owed that day, largest first, within their country.
+    """
+    start = F.broadcast(panel.agg(F.date_sub(F.max("report_date"), days).alias("start")))
+    units = panel.join(start, F.col("report_date") == F.col("start")).groupBy("borrower_id", "start").agg(
+        F.max("country").alias("country"), round_half_away(F.coalesce(exact_sum("balance"), F.lit(0.0)), 2).alias("owed")
+    )
+    ranked = rank_within(units.filter("owed > 0 and country is not null"), ["country"], [F.col("owed").desc(), F.col("borrower_id").asc()])
+    return ranked.select("borrower_id", "country", "owed", "start", _arm().alias("arm"))
+
+
+def ab_test_readout(panel: DataFrame, arms: DataFrame, *, delay_days: int = 10, z: float = 1.96) -> DataFrame:
+    """Difference between the arms in what borrowers repaid since the start, and in the share that ran late.
+
+    The interval is that of two means with unequal variances; it is null if an arm has under two borrowers.
+    """
+    late = (F.col("balance") > 0) & (F.col("delayed_days") > delay_days)
+    since = panel.join(arms.select("borrower_id", "start"), "borrower_id").filter(F.col("report_date") > F.col("start")).groupBy("borrower_id").agg(
+        exact_sum("repayment").alias("repaid"), F.max(F.coalesce(late, F.lit(False)).cast("double")).alias("late")
+    )
+    units = arms.join(since, "borrower_id", "left").fillna(0.0, ["repaid", "late"])
+    rows = units.select("arm", F.inline(F.array(*[F.struct(F.lit(c).alias("outcome"), F.col(c).alias("x")) for c in ("repaid", "late")])))
+    sides = {side: F.when(F.col("arm") == side.upper(), F.col("x")) for side in ("a", "b")}
+    found = rows.groupBy("outcome").agg(*[f(x).alias(f"{name}_{side}") for name, f in (("n", F.count), ("mean", F.avg), ("var", F.var_samp)) for side, x in sides.items()])
+    difference, spread = F.col("mean_b") - F.col("mean_a"), z * F.sqrt(F.col("var_a") / F.col("n_a") + F.col("var_b") / F.col("n_b"))
+    return found.select("outcome", "n_a", "n_b", "mean_a", "mean_b", difference.alias("difference"), (difference - spread).alias("lower"), (difference + spread).alias("upper"))

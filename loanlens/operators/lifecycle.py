@@ -5,7 +5,9 @@ All reports start from the loan day panel (:func:`loanlens.operators.panel.loan_
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanlens.functions import exact_sum, round_half_away
@@ -142,3 +144,64 @@ def borrower_debt_at_issue(panel: DataFrame, *, open_days: int = 6, default_days
         "loan_id", "borrower_id", "loan_start", F.coalesce("open_loans", F.lit(0)).alias("open_loans"), F.coalesce("open_balance", F.lit(0.0)).alias("open_balance"),
         "worst_delay", "defaulted",
     )
+
+
+def loan_book_rollforward(panel: DataFrame, disbursements: DataFrame) -> DataFrame:
+    """Each country's loan book month by month: from the opening to the closing balance, by cause.
+
+    Every loan contributes a few dated amounts: its balance at each month's end while on the book, what it
+    entered and left with, repayments and top-ups. ``other`` is the change that these don't explain.
+    """
+    amounts = ("closing", "entered", "left_book", "repaid", "topped_up")
+    by_day, month = Window.partitionBy("loan_id").orderBy("report_date"), F.trunc("report_date", "month")
+    span = panel.agg(F.max("report_date").alias("anchor"))
+    days = panel.join(F.broadcast(span)).withColumns({
+        "first": F.min("report_date").over(Window.partitionBy("loan_id")), "last": F.max("report_date").over(Window.partitionBy("loan_id")),
+        "owed": F.last("balance", ignorenulls=True).over(by_day), "next": F.lead("report_date").over(by_day), "known_before": F.count("balance").over(by_day),
+    })
+
+    def booked(rows: DataFrame, month_of: Column, **values: Column) -> DataFrame:
+        return rows.select("country", month_of.alias("month"), *[values.get(a, F.lit(None)).cast("decimal(28,6)").alias(a) for a in amounts])
+
+    # A row stands until the day before the next one, and the last row only for its own day.
+    until = F.coalesce(F.date_sub("next", 1), F.col("report_date"))
+    ends = F.filter(F.sequence(month, F.trunc(until, "month"), F.expr("interval 1 month")), lambda m: F.least(F.last_day(m), F.col("anchor")) <= until)
+    closing = days.select("country", "owed", F.explode(ends).alias("month"))
+    entered = (F.col("known_before") == 1) & F.col("balance").isNotNull()
+    left = F.col("next").isNull() & (F.col("last") < F.least(F.last_day("last"), F.col("anchor")))
+    loans = days.groupBy("loan_id", "country", "first", "last").agg(F.lit(1))
+    top_ups = paid_out(disbursements, "top_up").join(loans, "loan_id").filter((F.col("paid_on") > F.col("first")) & (F.col("paid_on") <= F.col("last")))
+    firsts = panel.groupBy("country").agg(F.trunc(F.min("report_date"), "month").alias("from")).join(F.broadcast(span))
+    rows = [
+        booked(firsts.select("country", F.explode(F.sequence("from", F.trunc("anchor", "month"), F.expr("interval 1 month"))).alias("month")), F.col("month")),
+        booked(closing, F.col("month"), closing=F.col("owed")), booked(days.filter(entered), F.trunc("first", "month"), entered=F.col("balance")),
+        booked(days.filter(left), F.trunc("last", "month"), left_book=F.col("owed")),
+        booked(days.filter(F.col("report_date") > F.col("first")), month, repaid=F.col("repayment")),
+        booked(top_ups, F.trunc("paid_on", "month"), topped_up=F.col("amount")),
+    ]
+    months = reduce(DataFrame.union, rows).groupBy("country", "month").agg(*[F.coalesce(F.sum(a), F.lit(0)).cast("double").alias(a) for a in amounts])
+    months = months.withColumn("opening", F.coalesce(F.lag("closing").over(Window.partitionBy("country").orderBy("month")), F.lit(0.0)))
+    other = F.col("closing") - F.col("opening") - F.col("entered") - F.col("topped_up") + F.col("repaid") + F.col("left_book")
+    return months.select("country", "month", "opening", "entered", "topped_up", "repaid", "left_book", round_half_away(other, 2).alias("other"), "closing")
+
+
+def watchlist_periods(panel: DataFrame, *, limit: float = 2000.0, delay_days: int = 10) -> DataFrame:
+    """Unbroken runs of days on which a borrower owed over ``limit`` in total and had a loan over ``delay_days`` late.
+
+    Loans are first added up per borrower and calendar day, a report standing for the days until the
+    loan's next one. That leaves one row a day for each borrower, however many loans they hold.
+    """
+    by_day, borrower = Window.partitionBy("loan_id").orderBy("report_date"), Window.partitionBy("borrower_id").orderBy("day")
+    reports = panel.withColumns({"owed": F.coalesce(F.last("balance", ignorenulls=True).over(by_day), F.lit(0.0)), "next": F.lead("report_date").over(by_day)})
+    until = F.coalesce(F.date_sub("next", 1), F.col("report_date"))
+    standing = reports.select("borrower_id", "owed", F.when(F.col("owed") > 0, F.col("delayed_days")).alias("late"), F.explode(F.sequence("report_date", until)).alias("day"))
+    days = standing.groupBy("borrower_id", "day").agg(round_half_away(exact_sum("owed"), 2).alias("exposure"), F.max("late").alias("late"))
+    days = days.withColumns({"next_day": F.lead("day").over(borrower), "next_exposure": F.lead("exposure").over(borrower)})
+    listed = days.filter((F.col("exposure") > limit) & (F.col("late") > delay_days))
+    runs = listed.withColumn("run", F.date_sub("day", F.row_number().over(borrower))).groupBy("borrower_id", "run").agg(
+        F.min("day").alias("from_date"), F.max("day").alias("to_date"), F.count(F.lit(1)).alias("n_days"), F.max("exposure").alias("peak_exposure"), F.max("late").alias("worst_delay"),
+        F.max_by(F.struct("next_day", "next_exposure"), "day").alias("after"),
+    ).join(F.broadcast(panel.agg(F.max("report_date").alias("anchor"))))
+    gone = F.col("after.next_day").isNull() | (F.col("after.next_day") > F.date_add("to_date", 1))
+    outcome = F.when(F.col("to_date") == F.col("anchor"), "ongoing").when(gone, "stopped_reporting").when(F.col("after.next_exposure") <= limit, "below_limit").otherwise("not_late")
+    return runs.select("borrower_id", "from_date", "to_date", "n_days", "peak_exposure", "worst_delay", outcome.alias("outcome"))

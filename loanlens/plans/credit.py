@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanlens.operators import early_warning, lifecycle, losses, panel
+from loanlens.operators import early_warning, experiments, lifecycle, losses, panel
 from loanlens.plans import sqlparts as S
 from loanlens.plans.risk import LOAN_DAY_PANEL_SQL
 from loanlens.session import new_table
@@ -60,6 +60,20 @@ def reporting_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return panel.reporting_revisions(read_snapshots(spark, tables_dir))
 
 
+def loan_book_rollforward(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return lifecycle.loan_book_rollforward(_written_panel(spark, tables_dir), read_disbursements(spark, tables_dir))
+
+
+def watchlist_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return lifecycle.watchlist_periods(_written_panel(spark, tables_dir))
+
+
+def ab_test_readout(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes the arms as they were dealt on the start day, and reads the experiment out."""
+    rows = _written_panel(spark, tables_dir)
+    return experiments.ab_test_readout(rows, new_table(experiments.borrower_arms(rows), "borrower_arms"))
+
+
 def early_warning_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Writes the labelled days once, as training reads them many times."""
     days = new_table(early_warning.labelled_days(_panel(spark, tables_dir)), "early_warning_days")
@@ -211,3 +225,52 @@ t AS (SELECT g.report_date, lag_days, count(loan_id) AS n_loans, coalesce({S.exa
 SELECT report_date, lag_days, n_loans, balance, repayment, final_balance, CASE WHEN final_balance > 0 THEN balance / final_balance END AS balance_share
 FROM t JOIN f USING (report_date) WHERE report_date + lag_days <= (SELECT CAST(max(received_at) AS DATE) FROM loan_snapshots)
 """
+
+AB_TEST_READOUT_SQL = f"""
+WITH {_P}, s AS (SELECT max(report_date) - 28 AS start FROM p),
+u AS (SELECT borrower_id, max(country) AS country, round({S.exact_sum('balance')}, 2) AS owed FROM p, s WHERE report_date = start GROUP BY borrower_id),
+arms AS (SELECT borrower_id, CASE WHEN row_number() OVER (PARTITION BY country ORDER BY owed DESC, borrower_id) % 2 = 1 THEN 'A' ELSE 'B' END AS arm
+         FROM u WHERE owed > 0 AND country IS NOT NULL),
+x AS (SELECT arm, coalesce({S.exact_sum('repayment')}, 0.0) AS repaid, coalesce(CAST(bool_or(balance > 0 AND delayed_days > 10) AS INTEGER), 0) AS late
+      FROM arms CROSS JOIN s LEFT JOIN p ON p.borrower_id = arms.borrower_id AND report_date > start GROUP BY arms.borrower_id, arm),
+o AS (SELECT 'repaid' AS outcome, arm, repaid AS v FROM x UNION ALL SELECT 'late', arm, late FROM x),
+g AS (SELECT outcome, count(*) FILTER (arm = 'A') AS n_a, count(*) FILTER (arm = 'B') AS n_b, avg(v) FILTER (arm = 'A') AS mean_a, avg(v) FILTER (arm = 'B') AS mean_b,
+             1.96 * sqrt(var_samp(v) FILTER (arm = 'A') / count(*) FILTER (arm = 'A') + var_samp(v) FILTER (arm = 'B') / count(*) FILTER (arm = 'B')) AS e
+      FROM o GROUP BY outcome)
+SELECT outcome, n_a, n_b, mean_a, mean_b, mean_b - mean_a AS difference, mean_b - mean_a - e AS lower, mean_b - mean_a + e AS upper FROM g
+"""
+
+LOAN_BOOK_ROLLFORWARD_SQL = f"""
+WITH {_P}, a AS (SELECT max(report_date) AS anchor FROM p),
+g AS (SELECT country, CAST(unnest(range(date_trunc('month', min(report_date)), (SELECT anchor + 1 FROM a), INTERVAL 1 MONTH)) AS DATE) AS month FROM p GROUP BY country),
+m AS (SELECT *, least(last_day(month), anchor) AS close FROM g, a),
+l AS (SELECT loan_id, max(country) AS country, min(report_date) AS f, max(report_date) AS l, coalesce(arg_min(balance, report_date) FILTER (balance IS NOT NULL), 0) AS b0,
+             coalesce(arg_max(balance, report_date) FILTER (balance IS NOT NULL), 0) AS b1 FROM p GROUP BY loan_id),
+c AS (SELECT m.country, month, loan_id, coalesce((SELECT arg_max(balance, report_date) FROM p WHERE p.loan_id = l.loan_id AND report_date <= close AND balance IS NOT NULL), 0) AS b
+      FROM m JOIN l ON l.country IS NOT DISTINCT FROM m.country AND f <= close AND close <= l),
+t AS (SELECT l.country, CAST(paid_out_at AS DATE) AS d, amount FROM loan_disbursements x JOIN l ON l.loan_id = lower(trim(x.loan_id, ' '))
+      WHERE kind = 'top_up' AND CAST(paid_out_at AS DATE) > f AND CAST(paid_out_at AS DATE) <= l),
+r AS (SELECT p.country, report_date AS d, repayment FROM p JOIN l USING (loan_id) WHERE report_date > f),
+v AS (SELECT country, month,
+  coalesce((SELECT {S.exact_sum('b')} FROM c WHERE c.country IS NOT DISTINCT FROM m.country AND c.month = m.month), 0.0) AS closing,
+  coalesce((SELECT {S.exact_sum('b0')} FROM l WHERE l.country IS NOT DISTINCT FROM m.country AND date_trunc('month', f) = m.month), 0.0) AS entered,
+  coalesce((SELECT {S.exact_sum('b1')} FROM l WHERE l.country IS NOT DISTINCT FROM m.country AND date_trunc('month', l.l) = m.month AND l.l < m.close), 0.0) AS left_book,
+  coalesce((SELECT {S.exact_sum('repayment')} FROM r WHERE r.country IS NOT DISTINCT FROM m.country AND date_trunc('month', d) = m.month), 0.0) AS repaid,
+  coalesce((SELECT {S.exact_sum('amount')} FROM t WHERE t.country IS NOT DISTINCT FROM m.country AND date_trunc('month', d) = m.month), 0.0) AS topped_up FROM m),
+o AS (SELECT *, coalesce(lag(closing) OVER (PARTITION BY country ORDER BY month), 0.0) AS opening FROM v)
+SELECT country, month, opening, entered, topped_up, repaid, left_book, round(closing - opening - entered - topped_up + repaid + left_book, 2) AS other, closing FROM o
+"""
+
+WATCHLIST_PERIODS_SQL = f"""
+WITH {_P}, l AS (SELECT loan_id, borrower_id, min(report_date) AS f, max(report_date) AS l FROM p GROUP BY ALL),
+c AS (SELECT loan_id, borrower_id, CAST(unnest(range(f, l + 1, INTERVAL 1 DAY)) AS DATE) AS day FROM l),
+d AS (SELECT c.*, coalesce(b.balance, 0.0) AS owed, n.delayed_days AS late
+      FROM c ASOF JOIN p n ON n.loan_id = c.loan_id AND n.report_date <= c.day
+      ASOF LEFT JOIN (SELECT * FROM p WHERE balance IS NOT NULL) b ON b.loan_id = c.loan_id AND b.report_date <= c.day),
+s AS (SELECT borrower_id, day, round({S.exact_sum('owed')}, 2) AS exposure, max(late) FILTER (owed > 0) AS late FROM d GROUP BY ALL),
+i AS (SELECT *, day - CAST(row_number() OVER (PARTITION BY borrower_id ORDER BY day) AS INTEGER) AS run FROM s WHERE exposure > 2000 AND late > 10),
+r AS (SELECT borrower_id, min(day) AS from_date, max(day) AS to_date, count(*) AS n_days, max(exposure) AS peak_exposure, max(late) AS worst_delay FROM i GROUP BY borrower_id, run)
+SELECT r.*, CASE WHEN to_date = (SELECT max(report_date) FROM p) THEN 'ongoing' WHEN s.day IS NULL THEN 'stopped_reporting'
+                 WHEN s.exposure <= 2000 THEN 'below_limit' ELSE 'not_late' END AS outcome
+FROM r LEFT JOIN s ON s.borrower_id = r.borrower_id AND s.day = to_date + 1
+"""
