@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
-from loanlens.operators import early_warning, experiments, lifecycle, losses, panel
+from loanlens.operators import early_warning, experiments, lifecycle, losses, panel, underwriting
 from loanlens.plans import sqlparts as S
 from loanlens.plans.risk import LOAN_DAY_PANEL_SQL
-from loanlens.session import new_table
+from loanlens.session import new_table, table_path, unique_name
 from loanlens.sources.tables import read_disbursements, read_snapshots
 
 
@@ -74,6 +75,22 @@ def ab_test_readout(spark: SparkSession, tables_dir: str) -> DataFrame:
     return experiments.ab_test_readout(rows, new_table(experiments.borrower_arms(rows), "borrower_arms"))
 
 
+def cohort_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return underwriting.cohort_returns(_written_panel(spark, tables_dir), read_disbursements(spark, tables_dir))
+
+
+def underwriting_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fits and saves the model, and scores the loans of the last 120 days with the saved one."""
+    loans = new_table(underwriting.loans_at_issue(_written_panel(spark, tables_dir), read_disbursements(spark, tables_dir)), "loans_at_issue")
+    settled, recent = underwriting.newest_loans(loans)
+    model = underwriting.fit_underwriting(settled)
+    if model is not None:
+        path = f"{table_path(spark, 'underwriting_model')}/{unique_name('run')}"
+        model.save(path)
+        model = PipelineModel.load(path)
+    return underwriting.underwriting_scores(model, recent)
+
+
 def early_warning_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Writes the labelled days once, as training reads them many times."""
     days = new_table(early_warning.labelled_days(_panel(spark, tables_dir)), "early_warning_days")

@@ -6,8 +6,9 @@ import datetime as dt
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from loanlens.operators import early_warning, lifecycle, losses
+from loanlens.operators import early_warning, lifecycle, losses, underwriting
 from loanlens.schema import DISBURSEMENT_SCHEMA
 
 D, START = dt.date, dt.date(2025, 1, 1)
@@ -131,3 +132,45 @@ def test_early_warning_learns_only_from_the_past(spark):
     assert np.mean([[(b > g) + 0.5 * (b == g) for g in good] for b in bad]) > 0.9
     alike = early_warning.early_warning_scores(days.withColumn("label", days["label"] * 0))
     assert alike.count() == len(found) and alike.filter("probability is not null").isEmpty()
+
+
+@pytest.mark.parametrize("flows,rate", [
+    ({0: -100.0, 365: 110.0}, 0.1), ({0: -100.0, 30: 10.0}, 0.1 ** (365 / 30) - 1), ({0: -100.0, 365: 230.0, 730: -132.0}, 0.1), ({0: -100.0}, None), ({0: -50.0, 20: 50.0}, 0.0),
+])
+def test_yearly_return(flows, rate):
+    found = underwriting.yearly_return(np.array([*flows], dtype=float), np.array([*flows.values()]))
+    assert found is rate is None or found == pytest.approx(rate, abs=1e-9)
+
+
+def test_cohort_returns(spark):
+    """The open loan earns 10% in its year; the other is not repaid, and what it still owes is lost."""
+    loans = [("open", "b", "x", 365, {0: (100.0, 0.0), 182: (None, 50.0), 365: (60.0, 0.0)}), ("lost", "b", None, None, {0: (100.0, 0.0), 10: (90.0, 10.0)}), ("unpaid", "b", "x", 365, {1: (5.0, 0.0)})]
+    found = {r.loan_duration: tuple(r)[2:] for r in underwriting.cohort_returns(_panel(spark, *loans), _ledger(spark, ("OPEN", "issue", 100.0, 0), ("lost", "issue", 90.0, 0), ("lost", "top_up", 10.0, 5))).collect()}
+    assert found[365][:5] == (1, 100.0, 50.0, 60.0, 10.0) and found[None][:5] == (1, 100.0, 10.0, 0.0, -90.0)
+    r = found[365][5]
+    assert 50 / (1 + r) ** (182 / 365) + 60 / (1 + r) == pytest.approx(100)
+
+
+def test_underwriting_learns_which_terms_default(spark):
+    """Only loans of up to 36 days default."""
+    rng, rows = np.random.default_rng(2), []
+    for n in range(1500):
+        term, start = int(rng.choice([30, 36, 60, 90])), int(rng.integers(0, 300))
+        for age in (0, term + 31 if term <= 36 else term):
+            if start + age <= 330:
+                rows.append((f"l{n}", START + dt.timedelta(days=start + age), f"b{n % 200}", "x", START + dt.timedelta(days=start), term, 10.0, 0.0, age, max(age - term, 0), ""))
+    loans = underwriting.loans_at_issue(spark.createDataFrame(rows, SCHEMA), _ledger(spark, ("l0", "issue", 10.0, 0))).checkpoint()
+    settled, recent = underwriting.newest_loans(loans)
+    found = underwriting.underwriting_scores(underwriting.fit_underwriting(settled), recent).collect()
+    test = [(r.probability, r.label) for r in found if r.split == "test"]
+    assert len(test) > 100 and all((p > 0.5) == y for p, y in test) and all(0 <= r.probability <= 1 and (r.label is None) == (r.split == "score") for r in found)
+    assert underwriting.fit_underwriting(settled.filter("label = 1")) is None
+
+
+def test_loans_at_issue_know_nothing_later(spark):
+    loans = [("old", "b", "x", 30, {0: (50.0, 0.0), 70: (40.0, 0.0)}), ("new", "b", "x", 30, {0: (20.0, 0.0)})]
+    panel = _panel(spark, *loans).withColumns({c: F.when(F.col("loan_id") == "new", F.date_add(c, 72)).otherwise(F.col(c)) for c in ("loan_start", "report_date")})
+    found = {r.loan_id: r for r in underwriting.loans_at_issue(panel, _ledger(spark, ("new", "issue", 25.0, 72), ("new", "correction", -5.0, 73))).collect()}
+    new, old = found["new"], found["old"]
+    assert (new.amount, new.open_loans, new.open_balance, new.worst_delay, new.earlier_defaults, new.label) == (25.0, 1, 40.0, 40, 1, None)
+    assert (old.amount, old.open_loans, old.earlier_defaults, old.label) == (0.0, 0, 0, 1)
