@@ -57,7 +57,7 @@ def text_words(text: str | Column) -> Column:
     text = F.coalesce(text, F.lit(""))
     # Beyond ASCII, only the Kelvin sign and the dotted capital I become ASCII letters in lower case. Case plays no part in all others.
     for letter in ("\u212A", "\u0130"):
-        text = F.replace(text, F.lit(letter), F.lit("\u00DF"))
+        text = F.when(text.contains(letter), F.replace(text, F.lit(letter), F.lit("\u00DF"))).otherwise(text)
     return F.regexp_extract_all(F.lower(text), F.lit(WORD), F.lit(0))
 
 
