@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from loanlens.operators import default_model as dm
 from loanlens.operators import segmentation as seg
+from loanlens.plans import models
 
 CENTRES = np.array([[-3.0, -3.0, 0.0], [3.0, -3.0, 0.5], [-3.0, 3.0, -0.5], [3.0, 3.0, 4.0]])
 
@@ -208,3 +209,20 @@ def test_auc_and_report_match_brute_force(spark):
     assert rep["1"].precision == pytest.approx(prec1) and rep["1"].recall == pytest.approx(rec1)
     assert rep["accuracy"].precision == pytest.approx((pred == y).mean()) and rep["accuracy"].support == 300
     assert rep["macro avg"].f1 == pytest.approx((rep["0"].f1 + rep["1"].f1) / 2)
+
+
+def test_scores_follow_the_fitted_formula(spark):
+    rows = _model_rows(spark)
+    model = dm.fit_default_model(rows)
+    b = [*model.coefficients.toArray(), model.intercept]
+    for r in dm.score(model, rows, out="pd").collect():
+        assert r.pd == pytest.approx(1 / (1 + np.exp(-(b[0] * r.z_balance + b[1] * r.z_duration + b[2] * r.country_Netherlands + b[3]))))
+    assert b[0] > 0 > b[1]
+
+
+def test_pd_scores_cover_all_usable_rows(spark, sf_small):
+    scored = models.pd_scores(spark, sf_small)
+    rows = models.default_model_rows(spark, sf_small)
+    assert scored.count() == rows.count() and scored.filter("pd between 0 and 1").count() == rows.count()
+    # The model ranks by term and balance, so rows that agree in what it sees have one probability.
+    assert scored.groupBy("outstanding_balance", "loan_duration", "country").agg(F.count_distinct(F.round("pd", 12)).alias("n")).filter("n > 1").isEmpty()
