@@ -143,25 +143,35 @@ def row_key(*cols: str) -> Column:
 
 
 def smote(rows: DataFrame, *, label: str = "in_default", k: int = 5, seed: int = 42) -> DataFrame:
-    """Adds exactly ``majority - minority`` synthetic minority rows (SMOTE, Chawla et al. 2002).
+    """The rows and their :func:`synthetic_rows`, which make both classes equally large.
+
+    Returns the input columns used by the model plus ``is_synthetic`` (ids are null on synthetic rows).
+    """
+    return original_rows(rows, label=label).unionByName(synthetic_rows(rows, label=label, k=k, seed=seed))
+
+
+def original_rows(rows: DataFrame, *, label: str = "in_default") -> DataFrame:
+    """The input columns used by the model, marked as not synthetic."""
+    return rows.select("loan_id", "report_date_local", *_KEY, label, F.lit(False).alias("is_synthetic"))
+
+
+def synthetic_rows(rows: DataFrame, *, label: str = "in_default", k: int = 5, seed: int = 42) -> DataFrame:
+    """Exactly ``majority - minority`` synthetic minority rows (SMOTE, Chawla et al. 2002).
 
     Each synthetic row is ``x + u * (y - x)`` for a minority row x, one of its ``k`` nearest
     other minority rows y and ``u`` in [0, 1), all drawn from seeded hashes. Synthetic rows
     are spread as evenly as possible over the minority rows (their counts differ by at most
-    one), in an order given by a seeded hash. Returns the input columns used by the model
-    plus ``is_synthetic`` (ids are null on synthetic rows).
+    one), in an order given by a seeded hash.
     """
-    base = rows.select("loan_id", "report_date_local", *_KEY, label).withColumn("is_synthetic", F.lit(False))
+    base = original_rows(rows, label=label)
     counts = {r[label]: r["n"] for r in base.groupBy(label).agg(F.count(F.lit(1)).alias("n")).collect()}
-    if len(counts) < 2:
-        return base
-    minority_label = min(counts, key=lambda c: (counts[c], c))
-    m, big = counts[minority_label], max(counts.values())
+    minority_label = min(counts, key=lambda c: (counts[c], c), default=None)
+    m, big = counts.get(minority_label, 0), max(counts.values(), default=0)
     extra = big - m
     if extra == 0:
-        return base
-    minority = base.filter(F.col(label) == minority_label).withColumn(
-        "_key", row_key("loan_id", "report_date_local", *_KEY)
+        return base.limit(0)
+    minority = base.filter(F.col(label) == minority_label).select(
+        *_KEY, label, row_key("loan_id", "report_date_local", *_KEY).alias("_key")
     )
     vectors = minority.groupBy(*_KEY).agg(F.count(F.lit(1)).alias("n"))
     slots = nearest_neighbours(vectors, k=k)
@@ -176,7 +186,7 @@ def smote(rows: DataFrame, *, label: str = "in_default", k: int = 5, seed: int =
     n_slots = F.coalesce(F.size(F.col("slots")), F.lit(0))
     pick = F.when(n_slots > 0, F.col("slots")[F.pmod(h_pick, n_slots).cast("int")])
     u = _unit(h_gap)
-    synth = seq.select(
+    return seq.select(
         F.lit(None).cast("string").alias("loan_id"),
         F.lit(None).cast("string").alias("report_date_local"),
         *[
@@ -186,20 +196,31 @@ def smote(rows: DataFrame, *, label: str = "in_default", k: int = 5, seed: int =
         F.col(label),
         F.lit(True).alias("is_synthetic"),
     )
-    return base.unionByName(synth)
 
 
 def stratified_split(rows: DataFrame, *, label: str = "in_default", test_share: float = 0.3, seed: int = 42,
                      key_cols: tuple[str, ...] = ("loan_id", "report_date_local", *_KEY, "is_synthetic")) -> DataFrame:
-    """Marks exactly ``ceil(test_share * n)`` rows of each class 'test', chosen by a seeded hash order."""
+    """Marks exactly ``ceil(test_share * n)`` rows of each class 'test', chosen by a seeded hash order.
+
+    The first digits of a row's hash tell on which side of the cut it lies. Only the rows that share
+    these digits with the cut are ranked, so the others are neither moved nor sorted.
+    """
     keyed = rows.withColumn("_key", row_key(*key_cols))
     keyed = keyed.withColumn("_h", F.md5(F.concat_ws(":", F.lit(str(seed)), F.col("_key"))))
-    ranked = rank_within(keyed, [label], [F.col("_h"), F.col("_key")])
-    sizes = keyed.groupBy(label).agg(F.count(F.lit(1)).alias("_n"))
-    cut = sizes.select(label, F.ceil(F.col("_n") * F.lit(test_share) - F.lit(1e-9)).alias("_cut"))
-    joined = ranked.join(F.broadcast(cut), label, "inner")
-    split = F.when(F.col("rank") <= F.col("_cut"), "test").otherwise("train")
-    return joined.select(*rows.columns, split.alias("split"))
+    keyed = keyed.withColumn("_digits", F.substring("_h", 1, 4))
+    counts = keyed.groupBy(label, "_digits").agg(F.count(F.lit(1)).alias("_n"))
+    whole = Window.partitionBy(label)
+    before = F.sum("_n").over(whole.orderBy("_digits")) - F.col("_n")
+    tested = F.ceil(F.sum("_n").over(whole) * F.lit(test_share) - F.lit(1e-9))
+    cut = counts.select(label, F.col("_digits").alias("_cut"), "_n", (tested - before).alias("_left"), before.alias("_before"))
+    # Without any test rows the cut lies before the first row.
+    cut = cut.filter(((F.col("_left") > 0) | (F.col("_before") == 0)) & (F.col("_left") <= F.col("_n"))).select(label, "_cut", "_left")
+    joined = keyed.join(F.broadcast(cut), label, "inner")
+    clear = joined.filter(F.col("_digits") != F.col("_cut")).select(
+        *rows.columns, F.when(F.col("_digits") < F.col("_cut"), "test").otherwise("train").alias("split")
+    )
+    ranked = rank_within(joined.filter(F.col("_digits") == F.col("_cut")), [label], [F.col("_h"), F.col("_key")])
+    return clear.union(ranked.select(*rows.columns, F.when(F.col("rank") <= F.col("_left"), "test").otherwise("train").alias("split")))
 
 
 def fit_default_model(train: DataFrame, *, label: str = "in_default", max_iter: int = 1000) -> LogisticRegressionModel:
@@ -210,13 +231,11 @@ def fit_default_model(train: DataFrame, *, label: str = "in_default", max_iter:
     """
     data = VectorAssembler(inputCols=MODEL_FEATURES, outputCol="features").transform(train).select(
         "features", F.col(label).cast("double").alias("label")
-    ).persist()
+    )
     n = data.count()
     lr = LogisticRegression(regParam=1.0 / max(n, 1), elasticNetParam=0.0, standardization=False,
                             fitIntercept=True, maxIter=max_iter, tol=1e-12)
-    model = lr.fit(data)
-    data.unpersist()
-    return model
+    return lr.fit(data)
 
 
 def score(model: LogisticRegressionModel, rows: DataFrame, *, out: str = "probability") -> DataFrame:

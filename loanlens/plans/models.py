@@ -91,14 +91,13 @@ def default_model_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def _written_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Model rows written once per run (a fresh folder), so later passes read a table."""
-    return new_table(_model_rows(spark, tables_dir), "default_model_rows")
-
-
 def smote_oversample(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The model rows with both classes equally large, written once, as the neighbour search is costly."""
-    return new_table(dm.smote(_written_rows(spark, tables_dir)), "balanced_rows")
+    """The model rows with both classes equally large.
+
+    The model rows and the synthetic ones are each written once, as later steps read them several times.
+    """
+    rows = new_table(default_model_rows(spark, tables_dir), "default_model_rows")
+    return dm.original_rows(rows).unionByName(new_table(dm.synthetic_rows(rows), "synthetic_rows"))
 
 
 def default_train_test_split(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -109,10 +108,10 @@ def default_train_test_split(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _fitted(spark: SparkSession, tables_dir: str) -> tuple[LogisticRegressionModel, DataFrame]:
     """Fits the model, saves it under the output folder, and returns it with the split rows.
 
-    The balanced rows and the split are written once and read back, so later passes read a table.
+    What the model sees of the split rows is written once and read back, so later passes read a table.
     """
     split = dm.stratified_split(smote_oversample(spark, tables_dir))
-    split = new_table(split, "default_split")
+    split = new_table(split.select(*dm.MODEL_FEATURES, "in_default", "split"), "default_split")
     model = dm.fit_default_model(split.filter(F.col("split") == "train"))
     path = f"{table_path(spark, 'default_model')}/{unique_name('run')}"
     model.save(path)

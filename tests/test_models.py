@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import hashlib
+import math
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from loanlens.operators import default_model as dm
 from loanlens.operators import segmentation as seg
+from loanlens.operators.ranking import rank_within
 from loanlens.plans import models
 
 CENTRES = np.array([[-3.0, -3.0, 0.0], [3.0, -3.0, 0.5], [-3.0, 3.0, -0.5], [3.0, 3.0, 4.0]])
@@ -226,3 +230,17 @@ def test_pd_scores_cover_all_usable_rows(spark, sf_small):
     assert scored.count() == rows.count() and scored.filter("pd between 0 and 1").count() == rows.count()
     # The model ranks by term and balance, so rows that agree in what it sees have one probability.
     assert scored.groupBy("outstanding_balance", "loan_duration", "country").agg(F.count_distinct(F.round("pd", 12)).alias("n")).filter("n > 1").isEmpty()
+
+
+@pytest.mark.parametrize("share", [0.0, 0.3, 1.0])
+def test_split_ranks_only_rows_near_the_cut(spark, monkeypatch, share):
+    rows = spark.range(6000).select(F.col("id").cast("string").alias("loan_id"), F.lit("2025-01-01").alias("report_date_local"), F.lit(0.5).alias("z_balance"),
+                                    F.lit(0.5).alias("z_duration"), F.lit(1.0).alias("country_Netherlands"), (F.col("id") % 3 == 0).cast("int").alias("in_default"), F.lit(False).alias("is_synthetic"))
+    ranked = []
+    monkeypatch.setattr(dm, "rank_within", lambda df, *a: ranked.append(df.count()) or rank_within(df, *a))
+    got = dm.stratified_split(rows, test_share=share).collect()
+    assert len(got) == 6000 and ranked[0] < 60
+    for label in (0, 1):
+        keys = {r.loan_id: "|".join([r.loan_id, "2025-01-01", "0.5", "0.5", "1.0", "false"]) for r in got if r.in_default == label}
+        order = sorted(keys, key=lambda i: hashlib.md5(f"42:{keys[i]}".encode()).hexdigest())
+        assert {r.loan_id for r in got if r.in_default == label and r.split == "test"} == set(order[: math.ceil(share * len(order) - 1e-9)])
