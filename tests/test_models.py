@@ -6,9 +6,11 @@ import hashlib
 import math
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from loanlens.operators import clustering
 from loanlens.operators import default_model as dm
 from loanlens.operators import segmentation as seg
 from loanlens.operators.ranking import rank_within
@@ -244,3 +246,17 @@ def test_split_ranks_only_rows_near_the_cut(spark, monkeypatch, share):
         keys = {r.loan_id: "|".join([r.loan_id, "2025-01-01", "0.5", "0.5", "1.0", "false"]) for r in got if r.in_default == label}
         order = sorted(keys, key=lambda i: hashlib.md5(f"42:{keys[i]}".encode()).hexdigest())
         assert {r.loan_id for r in got if r.in_default == label and r.split == "test"} == set(order[: math.ceil(share * len(order) - 1e-9)])
+
+
+def test_kmeans_over_blocks_settles_on_the_points(spark):
+    x = np.random.default_rng(4).normal(size=(20000, 3))
+    x[:3000] = x[0]
+    columns = list(seg.SEGMENT_FEATURES)
+    points = spark.createDataFrame(pd.DataFrame(x, columns=columns)).withColumn(clustering.TURN, F.lit(0).cast("long")).coalesce(1)
+    blocks = clustering.packed(points)
+    assert blocks.count() < 10000 and blocks.agg(F.sum("n")).first()[0] == 20000
+    centres, costs = clustering.kmeans_optima(blocks, x[None, 4000:4004], max_iter=300)
+    gaps = ((x[:, None, :] - centres[0]) ** 2).sum(axis=2)
+    assert costs[0] == pytest.approx(gaps.min(axis=1).sum())
+    assert np.allclose([x[gaps.argmin(axis=1) == i].mean(axis=0) for i in range(4)], centres[0], atol=1e-9)
+    blocks.unpersist()
