@@ -260,3 +260,17 @@ def test_kmeans_over_blocks_settles_on_the_points(spark):
     assert costs[0] == pytest.approx(gaps.min(axis=1).sum())
     assert np.allclose([x[gaps.argmin(axis=1) == i].mean(axis=0) for i in range(4)], centres[0], atol=1e-9)
     blocks.unpersist()
+
+
+def test_kmeans_passes_over_all_points_only_a_few_times(spark, monkeypatch):
+    rng = np.random.default_rng(8)
+    x = rng.normal(0, 1, (60_000, 3)) * [1, 2, 3]
+    points = spark.createDataFrame(pd.DataFrame(x, columns=["a", "b", "c"])).withColumn(clustering.TURN, F.lit(0).cast("long")).coalesce(1)
+    blocks, passes, totals = clustering.packed(points), [], clustering._totals
+    monkeypatch.setattr(clustering, "_totals", lambda some, statistics: (passes.append("x" in some.columns), totals(some, statistics))[1])
+    centres, costs = clustering.kmeans_optima(blocks, x[:8].reshape(2, 4, 3), max_iter=300)
+    assert sum(passes) <= 6
+    for c, cost in zip(centres, costs):
+        far = ((x[:, None, :] - c) ** 2).sum(axis=2)
+        assert cost == pytest.approx(far.min(axis=1).sum())
+        assert np.allclose([x[far.argmin(axis=1) == i].mean(axis=0) for i in range(4)], c, atol=1e-9)
