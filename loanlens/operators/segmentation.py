@@ -30,7 +30,7 @@ def _finite(df: DataFrame, c: str) -> Column:
 def standardize(df: DataFrame, features: dict[str, str]) -> DataFrame:
     """Adds z-scores ``(x - mean) / population std`` (0 when the std is 0) for each feature.
 
-    Moments are exact decimal sums from one single-row aggregation, which is broadcast.
+    Moments are exact decimal sums. They are computed right away, once for all later passes over the rows.
     """
     aggs = [F.count(F.lit(1)).alias("_n")]
     for z, src in features.items():
@@ -42,13 +42,12 @@ def standardize(df: DataFrame, features: dict[str, str]) -> DataFrame:
         mean = F.col(f"_s1_{z}").cast("double") / F.col("_n")
         var = F.col(f"_s2_{z}").cast("double") / F.col("_n") - mean * mean
         cols += [mean.alias(f"_m_{z}"), F.sqrt(F.greatest(var, F.lit(0.0))).alias(f"_sd_{z}")]
-    stats = stats.select(*cols)
-    joined = df.crossJoin(F.broadcast(stats))
+    found = stats.select(*cols).first()
     out = [F.col(c) for c in df.columns]
     for z, src in features.items():
-        sd = F.col(f"_sd_{z}")
-        out.append(F.when(sd > 0, (F.col(src).cast("double") - F.col(f"_m_{z}")) / sd).otherwise(F.lit(0.0)).alias(z))
-    return joined.select(*out)
+        mean, sd = found[f"_m_{z}"], found[f"_sd_{z}"]
+        out.append(((F.col(src).cast("double") - F.lit(mean)) / F.lit(sd) if sd else F.lit(0.0)).alias(z))
+    return df.select(*out)
 
 
 def feature_rows(flags: DataFrame) -> DataFrame:

@@ -23,9 +23,15 @@ def feature_standardization(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _features(spark, tables_dir).select(*_RAW_FEATURES, "z_balance", "z_duration", "z_delay")
 
 
+def _segment_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The standardised features, and what describes a segment. The raw values are written once, as a fit reads them several times."""
+    flags = risk.loan_delay_flags(read_snapshots(spark, tables_dir)).select(*_RAW_FEATURES, "country")
+    return segmentation.feature_rows(new_table(flags, "segment_rows"))
+
+
 def _mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every feature row with its mixture segment, fitted once for each state of the snapshot table."""
-    return kept_table(spark, "mixture_segments", snapshots_path(tables_dir), lambda: segmentation.gmm_clusters(_features(spark, tables_dir)))
+    return kept_table(spark, "mixture_segments", snapshots_path(tables_dir), lambda: segmentation.gmm_clusters(_segment_rows(spark, tables_dir)).drop(*segmentation.SEGMENT_FEATURES))
 
 
 def gmm_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -39,7 +45,7 @@ def gmm_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _kmeans(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every feature row with its k-means segment, fitted once for each state of the snapshot table."""
-    return kept_table(spark, "kmeans_segments", snapshots_path(tables_dir), lambda: segmentation.kmeans_clusters(_features(spark, tables_dir)))
+    return kept_table(spark, "kmeans_segments", snapshots_path(tables_dir), lambda: segmentation.kmeans_clusters(_segment_rows(spark, tables_dir)).drop(*segmentation.SEGMENT_FEATURES))
 
 
 def kmeans_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -274,3 +274,10 @@ def test_kmeans_passes_over_all_points_only_a_few_times(spark, monkeypatch):
         far = ((x[:, None, :] - c) ** 2).sum(axis=2)
         assert cost == pytest.approx(far.min(axis=1).sum())
         assert np.allclose([x[far.argmin(axis=1) == i].mean(axis=0) for i in range(4)], c, atol=1e-9)
+
+
+def test_segment_features_are_standardised_once(spark):
+    rows = spark.createDataFrame([(1.0, 5), (3.0, 5)], "a double, b int")
+    scored = seg.standardize(rows, {"z_a": "a", "z_b": "b"})
+    assert "Aggregate" not in scored._jdf.queryExecution().optimizedPlan().toString()
+    assert sorted(map(tuple, scored.collect())) == [(1.0, 5, -1.0, 0.0), (3.0, 5, 1.0, 0.0)]
