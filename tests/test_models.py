@@ -276,6 +276,24 @@ def test_kmeans_passes_over_all_points_only_a_few_times(spark, monkeypatch):
         assert np.allclose([x[far.argmin(axis=1) == i].mean(axis=0) for i in range(4)], c, atol=1e-9)
 
 
+def test_mixture_passes_over_the_points_only_a_few_times(spark, monkeypatch):
+    passes, totals = [], clustering._totals
+    monkeypatch.setattr(clustering, "_totals", lambda some, statistics: (passes.append(some.columns), totals(some, statistics))[1])
+    assert _agreement(seg.gmm_clusters(_groups(spark, per=3000)).collect()) >= 0.95
+    assert len(passes) <= 8
+
+
+def test_outline_is_small_and_keeps_moments(spark, monkeypatch):
+    monkeypatch.setattr(clustering, "_OUTLINE", 200)
+    x = np.random.default_rng(3).gamma(1.0, size=(30_000, 3))
+    points = spark.createDataFrame(pd.DataFrame(x, columns=["a", "b", "c"])).repartition(3)
+    rough = clustering.outline(clustering.packed(points))
+    assert 50 < len(rough.n) < 400 and rough.n.sum() == 30_000
+    assert np.allclose(rough.n @ rough.mean, x.sum(axis=0))
+    second = rough.spread.sum(axis=0).reshape(3, 3) + (rough.mean * rough.n[:, None]).T @ rough.mean
+    assert np.allclose(second, x.T @ x)
+
+
 def test_segment_features_are_standardised_once(spark):
     rows = spark.createDataFrame([(1.0, 5), (3.0, 5)], "a double, b int")
     scored = seg.standardize(rows, {"z_a": "a", "z_b": "b"})
