@@ -283,6 +283,16 @@ def test_mixture_passes_over_the_points_only_a_few_times(spark, monkeypatch):
     assert len(passes) <= 8
 
 
+def test_kmeans_leaves_out_beaten_starts(spark):
+    x = np.random.default_rng(6).normal(0, 0.2, (20_000, 3)) + np.repeat(CENTRES, 5000, axis=0)
+    blocks = clustering.packed(spark.createDataFrame(pd.DataFrame(x, columns=["a", "b", "c"])))
+    # The second start keeps two centres in the first group, and one between two others.
+    poor = np.array([CENTRES[0] - [0.1, 0, 0], CENTRES[0] + [0.1, 0, 0], CENTRES[1], CENTRES[2:].mean(axis=0)])
+    centres, costs = clustering.kmeans_optima(blocks, np.array([CENTRES, poor]), max_iter=300)
+    assert len(centres) == len(costs) == 1
+    assert np.allclose(centres[0], x.reshape(4, 5000, 3).mean(axis=1), atol=1e-9)
+
+
 def test_outline_is_small_and_keeps_moments(spark, monkeypatch):
     monkeypatch.setattr(clustering, "_OUTLINE", 200)
     x = np.random.default_rng(3).gamma(1.0, size=(30_000, 3))
