@@ -51,96 +51,47 @@ def running_totals(
     row_order: list[str],
     values: dict[str, str],
     prefix_len: int = 2,
+    source: DataFrame | None = None,
 ) -> DataFrame:
     """Running sums of ``values`` per ``group`` in (``date`` nulls first, ``row_order``) order.
 
     One group may hold a large share of all rows, so a single window over the group would
-    run in one task. The prefix sum is instead built in three levels, each on bounded data:
+    run in one task. The prefix sum is instead built in two levels, each on bounded data:
 
-    1. per (group, date) totals, cumulated over dates within the group (one row per day);
-    2. per (group, date, id prefix) totals, cumulated over prefixes within the day, where the
-       prefix is the first ``prefix_len`` characters of ``row_order[0]``;
-    3. the rows of one (group, date, prefix) cell, cumulated in row order.
+    1. totals per (group, date, id prefix), cumulated over dates and prefixes within the group, where
+       the prefix is the first ``prefix_len`` characters of ``row_order[0]``;
+    2. the rows of one (group, date, prefix) cell, cumulated in row order.
 
     Ordering by the first ``row_order`` column is the same as ordering by its prefix first,
-    so the three levels add up to the plain running sum in that order. Sums of money are
-    exact decimals; an output is null while no non-null value has been seen.
-    ``values`` maps output names to input columns.
+    so the two levels add up to the plain running sum in that order. Sums of money are
+    exact decimals, those of whole numbers are longs; an output is null while no non-null value has been seen.
+    ``values`` maps output names to input columns. ``source`` has the same rows before ``df`` moved
+    them, if it did; totals are taken from there.
+
+    A null date is a day before all others, so that rows and totals meet by plain equality and the rows stay where they are.
     """
     first = row_order[0]
-    keyed = df.withColumn("_cell", F.substring(F.coalesce(F.col(first), F.lit("")), 1, prefix_len))
-    aggs = []
-    for out, src in values.items():
-        aggs += [F.sum(F.col(src).cast(_DEC)).alias(f"_s_{out}"), F.count(src).alias(f"_n_{out}")]
-
-    day = keyed.groupBy(group, date).agg(*aggs)
-    wd = Window.partitionBy(group).orderBy(F.col(date).asc_nulls_first()).rowsBetween(Window.unboundedPreceding, -1)
-    day_prefix = day.select(
-        group,
-        date,
-        *[
-            c
-            for out in values
-            for c in (
-                F.coalesce(F.sum(f"_s_{out}").over(wd), F.lit(0).cast(_DEC)).alias(f"_ds_{out}"),
-                F.coalesce(F.sum(f"_n_{out}").over(wd), F.lit(0)).alias(f"_dn_{out}"),
-            )
-        ],
-    )
-    cell = keyed.groupBy(group, date, "_cell").agg(*aggs)
-    wc = Window.partitionBy(group, date).orderBy("_cell").rowsBetween(Window.unboundedPreceding, -1)
-    cell_prefix = cell.select(
-        group,
-        date,
-        "_cell",
-        *[
-            c
-            for out in values
-            for c in (
-                F.coalesce(F.sum(f"_s_{out}").over(wc), F.lit(0).cast(_DEC)).alias(f"_cs_{out}"),
-                F.coalesce(F.sum(f"_n_{out}").over(wc), F.lit(0)).alias(f"_cn_{out}"),
-            )
-        ],
-    )
-    offsets = cell_prefix.join(
-        day_prefix,
-        (cell_prefix[group] == day_prefix[group]) & cell_prefix[date].eqNullSafe(day_prefix[date]),
-        "inner",
-    ).select(
-        cell_prefix[group].alias("_g"),
-        cell_prefix[date].alias("_d"),
-        cell_prefix["_cell"].alias("_c"),
-        *[
-            c
-            for out in values
-            for c in (
-                (F.col(f"_cs_{out}") + F.col(f"_ds_{out}")).alias(f"_os_{out}"),
-                (F.col(f"_cn_{out}") + F.col(f"_dn_{out}")).alias(f"_on_{out}"),
-            )
-        ],
-    )
-    wr = Window.partitionBy(group, date, "_cell").orderBy(*row_order).rowsBetween(Window.unboundedPreceding, 0)
-    with_rows = keyed.select(
-        "*",
-        *[
-            c
-            for out, src in values.items()
-            for c in (
-                F.coalesce(F.sum(F.col(src).cast(_DEC)).over(wr), F.lit(0).cast(_DEC)).alias(f"_rs_{out}"),
-                F.count(src).over(wr).alias(f"_rn_{out}"),
-            )
-        ],
-    )
-    joined = with_rows.join(
-        offsets,
-        (with_rows[group] == offsets["_g"]) & with_rows[date].eqNullSafe(offsets["_d"]) & (with_rows["_cell"] == offsets["_c"]),
-        "inner",
+
+    def with_cells(rows: DataFrame) -> DataFrame:
+        cell = F.substring(F.coalesce(F.col(first), F.lit("")), 1, prefix_len)
+        return rows.withColumns({"_cell": cell, "_day": F.coalesce(F.unix_date(date), F.lit(-(2**31)))})
+
+    keyed = with_cells(df)
+    whole = {c for c, kind in df.dtypes if kind in ("tinyint", "smallint", "int", "bigint")}
+    amounts = {out: F.col(src).cast("long" if src in whole else _DEC) for out, src in values.items()}
+
+    cell = with_cells(df if source is None else source).groupBy(group, "_day", "_cell").agg(*[F.sum(x).alias(out) for out, x in amounts.items()])
+    wc = Window.partitionBy(group).orderBy("_day", "_cell").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = cell.select(
+        F.col(group).alias("_g"), F.col("_day").alias("_d"), F.col("_cell").alias("_c"), *[F.sum(out).over(wc).alias(f"_os_{out}") for out in values]
     )
+    wr = Window.partitionBy(group, "_day", "_cell").orderBy(*row_order).rowsBetween(Window.unboundedPreceding, 0)
+    with_rows = keyed.select("*", *[F.sum(x).over(wr).alias(f"_rs_{out}") for out, x in amounts.items()])
+    joined = with_rows.join(offsets, (with_rows[group] == offsets["_g"]) & (with_rows["_day"] == offsets["_d"]) & (with_rows["_cell"] == offsets["_c"]))
     outs = []
     for out in values:
-        total = F.col(f"_rs_{out}") + F.col(f"_os_{out}")
-        seen = F.col(f"_rn_{out}") + F.col(f"_on_{out}")
-        outs.append(F.when(seen > 0, total).alias(out))
+        inside, before = F.col(f"_rs_{out}"), F.col(f"_os_{out}")
+        outs.append(F.coalesce(inside + before, inside, before).alias(out))
     return joined.select(*[with_rows[c] for c in df.columns], *outs)
 
 
@@ -151,20 +102,14 @@ def loan_recovery(lenient: DataFrame, *, prefix_len: int = 2) -> DataFrame:
     balance). The flag compares a row's rate with the previous row of the same loan.
     """
     rated = lenient.withColumn("recovery_rate", recovery_rate("repayment", "balance"))
-    # Exact repeats of a row get a sequence number so that the flag and the running sums
-    # see them in the same order. Both windows below are clustered by (borrower, loan),
-    # so one exchange serves them.
-    rated = rated.repartition("borrower_id", "loan_id")
-    same_row = Window.partitionBy(*lenient.columns).orderBy(F.lit(1))
-    rated = rated.withColumn("_dup", F.row_number().over(same_row))
-    order = ["loan_id", "repayment", "days_due", "balance", "_dup"]
-    wl = Window.partitionBy("borrower_id", "loan_id").orderBy(
-        F.col("report_date").asc_nulls_first(), "repayment", "days_due", "balance", "_dup"
-    )
+    # A row's number within its loan tells exact repeats apart, so that the flag and the
+    # running sums see them in the same order.
+    order = ["loan_id", "repayment", "days_due", "balance", "_nth"]
+    wl = Window.partitionBy("borrower_id", "loan_id").orderBy(F.col("report_date").asc_nulls_first(), "repayment", "days_due", "balance")
     prev_rate = F.lag("recovery_rate").over(wl)
-    flagged = rated.withColumn(
-        "recovery_worsened_flag", F.when(F.col("recovery_rate") < prev_rate, F.lit(1)).otherwise(F.lit(0))
-    )
+    flagged = rated.withColumns({
+        "recovery_worsened_flag": F.when(F.col("recovery_rate") < prev_rate, F.lit(1)).otherwise(F.lit(0)), "_nth": F.row_number().over(wl),
+    })
     totals = running_totals(
         flagged,
         group="borrower_id",
@@ -172,6 +117,7 @@ def loan_recovery(lenient: DataFrame, *, prefix_len: int = 2) -> DataFrame:
         row_order=order,
         values={"cumulative_repayments": "repayment", "cumulative_days_due": "days_due"},
         prefix_len=prefix_len,
+        source=lenient,
     )
     return totals.select(
         "borrower_id",

@@ -107,6 +107,17 @@ def test_recovery_case_and_gaps(spark):
     assert gaps == [("l1", D(2025, 6, 4), 2)]
 
 
+def test_loan_recovery_moves_each_row_twice_before_sorting(spark):
+    rows = [("b1", loan, "2025-06-01", day, 100.0, paid) for day, loan, paid in
+            [("", "k1", None), ("2025-06-02", "l2", 5.0), ("2025-06-02", "k1", 1.0), ("2025-06-02", "k1", 1.0), ("2025-06-03", "l2", 2.0)]]
+    found = recovery.loan_recovery(cleaning.lenient_clean_snapshots(raw_rows(spark, rows)))
+    got = {(r.loan_id, r.report_date, r.cumulative_repayments) for r in found.collect()}
+    assert got >= {("k1", D(2025, 6, 2), 1.0), ("k1", D(2025, 6, 2), 2.0), ("l2", D(2025, 6, 2), 7.0), ("l2", D(2025, 6, 3), 9.0)}
+    plan = found._jdf.queryExecution().sparkPlan().toString()
+    # One order for the rows of a loan, one within a cell, and one for the totals before each cell.
+    assert plan.count("Window [") == 3 and plan.count("Join") == 1
+
+
 def test_ab_split_case(spark):
     rows = [
         ("b1", "l1", "2025-01-01", "2025-01-02", 500.0, 0.0, "Estonia"),
