@@ -1,7 +1,7 @@
 """Segmenting snapshot rows: standardised features, Gaussian mixture, k-means, profiles.
 
-The models are fitted by :mod:`loanlens.operators.clustering`. Only centres or components, four of
-each per start, come to the driver.
+The models are fitted by :mod:`loanlens.operators.clustering`. An outline of
+the rows, whose size does not grow with them, comes to the driver, and so do centres and components.
 """
 
 from __future__ import annotations
