@@ -276,6 +276,19 @@ def test_kmeans_passes_over_all_points_only_a_few_times(spark, monkeypatch):
         assert np.allclose([x[far.argmin(axis=1) == i].mean(axis=0) for i in range(4)], c, atol=1e-9)
 
 
+def test_kmeans_passes_over_many_border_points_only_a_few_times(spark, monkeypatch):
+    monkeypatch.setattr(clustering, "_OUTLINE", 500)
+    x = np.random.default_rng(4).random((60_000, 3))
+    points = spark.createDataFrame(pd.DataFrame(x, columns=["a", "b", "c"])).withColumn(clustering.TURN, F.lit(0).cast("long")).coalesce(1)
+    blocks, passes, totals = clustering.packed(points), [], clustering._totals
+    monkeypatch.setattr(clustering, "_totals", lambda some, statistics: (passes.append(1), totals(some, statistics))[1])
+    centres, costs = clustering.kmeans_optima(blocks, x[:4][None], max_iter=300)
+    far = ((x[:, None] - centres[0]) ** 2).sum(axis=2)
+    assert len(passes) < 15
+    assert np.allclose(centres[0], [x[far.argmin(axis=1) == i].mean(axis=0) for i in range(4)], atol=1e-9)
+    assert costs[0] == pytest.approx(far.min(axis=1).sum())
+
+
 def test_mixture_passes_over_the_points_only_a_few_times(spark, monkeypatch):
     passes, totals = [], clustering._totals
     monkeypatch.setattr(clustering, "_totals", lambda some, statistics: (passes.append(some.columns), totals(some, statistics))[1])
