@@ -18,7 +18,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loanlens.operators.ranking import broadcast_if_small, rank_within, running_sums
+from loanlens.operators.ranking import broadcast_if_small, dealt_evenly, rank_within, running_sums
 from loanlens.operators.segmentation import standardize
 from loanlens.session import ship_package
 
@@ -229,11 +229,9 @@ def fit_default_model(train: DataFrame, *, label: str = "in_default", max_iter:
     Spark minimises mean log-loss + regParam / 2 * |b|^2, so regParam = 1 / n gives the same
     optimum; standardisation is off so the penalty applies to the reported coefficients.
     """
-    data = VectorAssembler(inputCols=MODEL_FEATURES, outputCol="features").transform(train).select(
-        "features", F.col(label).cast("double").alias("label")
-    )
-    n = data.count()
-    lr = LogisticRegression(regParam=1.0 / max(n, 1), elasticNetParam=0.0, standardization=False,
+    train = dealt_evenly(train.select(*MODEL_FEATURES, F.col(label).cast("double").alias("label")))
+    data = VectorAssembler(inputCols=MODEL_FEATURES, outputCol="features").transform(train).select("features", "label")
+    lr = LogisticRegression(regParam=1.0 / max(train.count(), 1), elasticNetParam=0.0, standardization=False,
                             fitIntercept=True, maxIter=max_iter, tol=1e-12)
     return lr.fit(data)
 

@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from loanlens.session import checkpoint_root
 
 BROADCAST_ROW_LIMIT = 2_000_000
+#: Rows of a task that keeps them in memory.
+TASK_ROWS = 1_000_000
 
 
 def seeded_hash(seed: int, *cols: str | Column) -> Column:
@@ -31,6 +33,18 @@ def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataF
     return F.broadcast(df) if df.count() <= limit else df
 
 
+def dealt_evenly(df: DataFrame) -> DataFrame:
+    """``df`` in parts of about ``TASK_ROWS`` rows, if it has fewer parts than that takes.
+
+    A model keeps its training rows in memory, where a part of a well compressed table is many times larger.
+    Rows are dealt out by their number, so equal ones don't meet in one part.
+    """
+    parts = -(-df.count() // TASK_ROWS)
+    if parts <= df.rdd.getNumPartitions():
+        return df
+    return df.withColumn("_turn", F.monotonically_increasing_id()).repartition(parts, "_turn").drop("_turn")
+
+
 def rank_within(df: DataFrame, strata: list[str], order: list[Column], *, partitions: int | None = None) -> DataFrame:
     """``df`` plus ``rank`` (1-based, long): each row's position within its stratum by ``order``.
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from loanlens.operators import clustering
 from loanlens.operators import default_model as dm
+from loanlens.operators import ranking
 from loanlens.operators import segmentation as seg
 from loanlens.operators.ranking import rank_within
 from loanlens.plans import models
@@ -199,6 +200,17 @@ def test_logistic_regression_matches_numpy(spark):
     assert list(coef) == ["z_balance", "z_duration", "country_Netherlands"]
 
 
+def test_regression_reads_rows_in_even_parts(spark, monkeypatch):
+    monkeypatch.setattr(ranking, "TASK_ROWS", 50)
+    rows, parts, fit = _model_rows(spark).coalesce(1), [], dm.LogisticRegression.fit
+    monkeypatch.setattr(dm.LogisticRegression, "fit", lambda self, data: (parts.extend(data.rdd.glom().map(len).collect()), fit(self, data))[1])
+    model = dm.fit_default_model(rows)
+    data = rows.toPandas()
+    assert sum(parts) == len(data) and max(parts) <= 100
+    exact = _newton(data[dm.MODEL_FEATURES].to_numpy(), data["in_default"].to_numpy(dtype=float))
+    assert [model.intercept, *model.coefficients] == pytest.approx(list(exact), abs=1e-4)
+
+
 def test_auc_and_report_match_brute_force(spark):
     rng = np.random.default_rng(9)
     y = rng.integers(0, 2, size=300)
