@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanlens.operators.panel import days_until_late
+from loanlens.operators.ranking import dealt_evenly
 
 FEATURES = ["days_left", "loan_duration", "loan_age", "owed", "owed_share", "days_since_payment", "payments_a_week", "still_owed_at_term", "grown"]
 
@@ -62,7 +63,7 @@ def fit_early_warning(train: DataFrame, *, seed: int = 42) -> PipelineModel | No
     if train.select("label").distinct().count() < 2:
         return None
     forest = RandomForestClassifier(featuresCol="features", labelCol="label", numTrees=40, maxDepth=8, minInstancesPerNode=20, subsamplingRate=0.7, seed=seed)
-    return Pipeline(stages=[VectorAssembler(inputCols=FEATURES, outputCol="features"), forest]).fit(train)
+    return Pipeline(stages=[VectorAssembler(inputCols=FEATURES, outputCol="features"), forest]).fit(dealt_evenly(train))
 
 
 def early_warning_scores(days: DataFrame, *, horizon: int = 30, seed: int = 42) -> DataFrame:

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from loanlens.operators import early_warning, lifecycle, losses, underwriting
+from loanlens.operators import early_warning, lifecycle, losses, ranking, underwriting
 from loanlens.schema import DISBURSEMENT_SCHEMA
 
 D, START = dt.date, dt.date(2025, 1, 1)
@@ -108,6 +108,16 @@ def test_exposure_concentration(spark):
     assert found[None] == (1, 0.0, None, None, None, None)
 
 
+def test_early_warning_reads_days_in_even_parts(spark, monkeypatch):
+    monkeypatch.setattr(ranking, "TASK_ROWS", 100)
+    parts, fit = [], early_warning.Pipeline.fit
+    monkeypatch.setattr(early_warning.Pipeline, "fit", lambda self, data: (parts.extend(data.rdd.glom().map(len).collect()), fit(self, data))[1])
+    number = F.col("id").cast("double")
+    days = spark.range(2000).coalesce(1).select(*[number.alias(c) for c in early_warning.FEATURES], (F.col("id") > 900).cast("int").alias("label"))
+    assert early_warning.fit_early_warning(days) is not None
+    assert sum(parts) == 2000 and max(parts) <= 200
+
+
 def test_early_warning_learns_only_from_the_past(spark):
     """Loans that stop paying early run late; all others are paid off in time."""
     rng, loans = np.random.default_rng(1), []
