@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from loanlens.operators.ranking import broadcast_if_small, dealt_evenly, rank_within, running_sums
 from loanlens.operators.segmentation import standardize
-from loanlens.session import ship_package
+from loanlens.session import checkpoint_root, ship_package
 
 MODEL_FEATURES = ["z_balance", "z_duration", "country_Netherlands"]
 _KEY = ["z_balance", "z_duration", "country_Netherlands"]
@@ -215,11 +215,15 @@ def stratified_split(rows: DataFrame, *, label: str = "in_default", test_share:
     cut = counts.select(label, F.col("_digits").alias("_cut"), "_n", (tested - before).alias("_left"), before.alias("_before"))
     # Without any test rows the cut lies before the first row.
     cut = cut.filter(((F.col("_left") > 0) | (F.col("_before") == 0)) & (F.col("_left") <= F.col("_n"))).select(label, "_cut", "_left")
+    # One row per class, found once for both of the passes below.
+    cut = rows.sparkSession.createDataFrame(cut.collect(), cut.schema)
     joined = keyed.join(F.broadcast(cut), label, "inner")
     clear = joined.filter(F.col("_digits") != F.col("_cut")).select(
         *rows.columns, F.when(F.col("_digits") < F.col("_cut"), "test").otherwise("train").alias("split")
     )
-    ranked = rank_within(joined.filter(F.col("_digits") == F.col("_cut")), [label], [F.col("_h"), F.col("_key")])
+    # Ranking reads its rows several times, and each time all hashes would be computed again.
+    checkpoint_root(rows.sparkSession)
+    ranked = rank_within(joined.filter(F.col("_digits") == F.col("_cut")).checkpoint(), [label], [F.col("_h"), F.col("_key")])
     return clear.union(ranked.select(*rows.columns, F.when(F.col("rank") <= F.col("_left"), "test").otherwise("train").alias("split")))
 
 

@@ -246,6 +246,15 @@ def test_pd_scores_cover_all_usable_rows(spark, sf_small):
     assert scored.groupBy("outstanding_balance", "loan_duration", "country").agg(F.count_distinct(F.round("pd", 12)).alias("n")).filter("n > 1").isEmpty()
 
 
+def test_split_reads_its_rows_three_times(spark):
+    read = spark.sparkContext.accumulator(0)
+    seen = F.udf(lambda i: read.add(1) or str(i)).asNondeterministic()
+    rows = spark.range(2000).select(seen("id").alias("loan_id"), F.lit("2025-01-01").alias("report_date_local"), F.lit(0.5).alias("z_balance"),
+                                    F.lit(0.5).alias("z_duration"), F.lit(1.0).alias("country_Netherlands"), (F.col("id") % 3 == 0).cast("int").alias("in_default"), F.lit(False).alias("is_synthetic"))
+    assert len(dm.stratified_split(rows).collect()) == 2000
+    assert read.value <= 3 * 2000
+
+
 @pytest.mark.parametrize("share", [0.0, 0.3, 1.0])
 def test_split_ranks_only_rows_near_the_cut(spark, monkeypatch, share):
     rows = spark.range(6000).select(F.col("id").cast("string").alias("loan_id"), F.lit("2025-01-01").alias("report_date_local"), F.lit(0.5).alias("z_balance"),
